@@ -1,0 +1,18 @@
+"""Partitioning helpers for CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when its scan yields fewer partitions than the cluster has cores.
+
+    A large table already arrives in many splits and passes unchanged; only a
+    small input packed into a few files (one Parquet row group is one split)
+    is spread, so that the tokenizer does not run on a single core.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

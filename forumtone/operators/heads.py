@@ -184,8 +184,8 @@ class SentimentModel:
 
     # Storage layout: one folder per part, a JSON summary, and a marker written
     # last so that a half-written model is never loaded.
-    def save(self, path: str, overwrite: bool = False) -> None:
-        spark = SparkSession.getActiveSession()
+    def save(self, path: str, overwrite: bool = False, spark: SparkSession | None = None) -> None:
+        spark = spark or SparkSession.getActiveSession()
         if _exists(spark, path) and not overwrite:
             raise FileExistsError(f"model folder exists: {path}")
         for name, part in (("vocabulary", self.vectorizer), ("positive", self.positive),
@@ -203,8 +203,8 @@ class SentimentModel:
             .text(os.path.join(path, "_complete"))
 
     @classmethod
-    def load(cls, path: str) -> "SentimentModel":
-        spark = SparkSession.getActiveSession()
+    def load(cls, path: str, spark: SparkSession | None = None) -> "SentimentModel":
+        spark = spark or SparkSession.getActiveSession()
         vectorizer = CountVectorizerModel.load(os.path.join(path, "vocabulary"))
         positive = LogisticRegressionModel.load(os.path.join(path, "positive"))
         negative = LogisticRegressionModel.load(os.path.join(path, "negative"))

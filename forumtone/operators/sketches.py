@@ -1,0 +1,64 @@
+"""Frequent terms in bounded memory with a count-min sketch built by Spark.
+
+The sketch is a hash aggregation keyed by (row, bucket): however large the
+corpus and its vocabulary, it has at most depth x width groups. A term's
+estimate is the least count over its buckets, never below the true count and,
+with the chosen probability, at most ``error * N`` above it.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Heavy buckets are shipped to every task when there are at most this many.
+MAX_BROADCAST_BUCKETS = 2_000_000
+
+
+def sketch_shape(n_docs: int, n_pairs: int, error: float, confidence: float) -> tuple[int, int]:
+    """(depth, width) so that each estimate exceeds the truth by more than
+    ``error * n_docs`` with probability below ``1 - confidence``.
+
+    The classic bound is relative to the sketch's total count, here the number
+    of (document, distinct term) pairs, so the width scales by pairs per document.
+    """
+    depth = max(1, math.ceil(math.log(1.0 / (1.0 - confidence))))
+    width = max(1, math.ceil(math.e * max(n_pairs, 1) / (error * max(n_docs, 1))))
+    return depth, width
+
+
+def frequent_terms(docs: DataFrame, terms_col: str = "terms", support: float = 0.001,
+                   error: float = 0.0005, confidence: float = 0.99) -> DataFrame:
+    """Terms whose estimated document frequency is at least ``support * N``.
+
+    ``docs`` holds one row per document with an array of terms; a document
+    counts once per term. Output: term, doc_freq (the estimate).
+    """
+    per_doc = docs.select(F.array_distinct(terms_col).alias("t")).filter(F.col("t").isNotNull())
+    stats = per_doc.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("t")).alias("m")).first()
+    n_docs, n_pairs = int(stats["n"]), int(stats["m"] or 0)
+    depth, width = sketch_shape(n_docs, n_pairs, error, confidence)
+    threshold = support * n_docs
+
+    occurrences = per_doc.select(F.explode("t").alias("term"))
+    bucket_cols = [F.pmod(F.xxhash64(F.lit(i), F.col("term")), F.lit(width)).alias(f"b{i}")
+                   for i in range(depth)]
+    occurrences = occurrences.select("term", *bucket_cols)
+
+    cells = occurrences.select(F.posexplode(F.array(*[F.col(f"b{i}") for i in range(depth)]))
+                               .alias("row", "bucket"))
+    sketch = cells.groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    heavy = sketch.filter(F.col("cnt") >= F.lit(threshold)).persist()
+    small = heavy.count() <= MAX_BROADCAST_BUCKETS
+
+    # A term is kept only if every one of its buckets is heavy; each join is a
+    # lookup of the term's bucket count, and a miss removes the occurrence.
+    for i in range(depth):
+        lookup = heavy.filter(F.col("row") == i).select(
+            F.col("bucket").alias(f"b{i}"), F.col("cnt").alias(f"c{i}"))
+        occurrences = occurrences.join(F.broadcast(lookup) if small else lookup, f"b{i}")
+    estimate = F.least(*[F.col(f"c{i}") for i in range(depth)]) if depth > 1 else F.col("c0")
+    return (occurrences.select("term", estimate.alias("doc_freq"))
+            .groupBy("term").agg(F.max("doc_freq").alias("doc_freq")))

@@ -28,3 +28,11 @@ def train_test_half(id_col: Column | str = "input_id", seed: int = 42) -> Column
 def fold_of(id_col: Column | str = "input_id", seed: int = 42, num_folds: int = 5) -> Column:
     """Cross-validation fold 0..num_folds-1, salted apart from the split."""
     return id_bucket(id_col, "fold", seed, num_folds)
+
+
+def id_sample(id_col: Column | str = "id", seed: int = 42, fraction: float = 0.1) -> Column:
+    """True for about ``fraction`` of ids, independently per id, from a seeded hash."""
+    c = F.col(id_col) if isinstance(id_col, str) else id_col
+    digest = F.md5(F.concat(F.lit(f"sample:{seed}:"), c))
+    value = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+    return value < F.lit(int(fraction * (1 << 32)))

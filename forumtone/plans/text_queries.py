@@ -16,29 +16,31 @@ from forumtone.sources.tables import read_table
 # DuckDB statement of the tokenizer. DuckDB's lower() maps dotted capital I to
 # a plain i and ignores the word-final sigma rule; both are spelled out so the
 # result equals full Unicode lower-casing.
-TOKENS_CTE = r"""
-tok AS (
-  SELECT id, retrieved_on, regexp_extract_all(
+def tokens_cte(source: str = "forum_comments", carry: str = "id, retrieved_on",
+               prefix: str = "") -> str:
+    """``tok`` CTE: the ``carry`` columns of ``source`` and the tokens of its body."""
+    return "\n" + prefix + r"""tok AS (
+  SELECT """ + carry + r""", regexp_extract_all(
            regexp_replace(
              lower(replace(regexp_replace(regexp_replace(body, '[\n\t]+', ' ', 'g'),
                    '\[([^)]*)\]\([^)]*\)|https?://[^\t-\r\x1c-\x20\x85\p{Z}]+', '\1', 'g'),
                    'İ', 'i' || chr(775))),
              '(\p{L})σ(\P{L}|$)', '\1ς\2', 'g'),
            '[\p{L}\p{N}](?:[^ ]*[\p{L}\p{N}])?|[.,!?;:]') AS tokens
-  FROM forum_comments)
-"""
+  FROM """ + source + ")"
 
-COMMENT_TOKENS_SQL = "WITH " + TOKENS_CTE + "SELECT id, retrieved_on, tokens FROM tok"
 
-# Term bag in DuckDB: clause marks become NULL, which voids every n-gram
-# touching one; unigrams, then bigrams, then trigrams, each in text order.
-TERMS_CTE = TOKENS_CTE + r""",
-words AS (
-  SELECT id, retrieved_on, tokens,
+def terms_cte(source: str = "forum_comments", carry: str = "id, retrieved_on",
+              prefix: str = "") -> str:
+    """``tok``, ``words`` and ``terms`` CTEs (names led by ``prefix``). Clause marks
+    become NULL, which voids every n-gram touching one; unigrams, then bigrams,
+    then trigrams, in text order."""
+    return tokens_cte(source, carry, prefix) + ",\n" + prefix + r"""words AS (
+  SELECT """ + carry + r""", tokens,
          list_transform(tokens, x -> CASE WHEN x IN ('.', ',', '!', '?', ';', ':') THEN NULL ELSE x END) AS w
-  FROM tok),
-terms AS (
-  SELECT id, retrieved_on, tokens, w,
+  FROM """ + prefix + r"""tok),
+""" + prefix + r"""terms AS (
+  SELECT """ + carry + r""", tokens, w,
     CASE WHEN w IS NULL THEN NULL ELSE
       list_concat(
         list_filter(w, x -> x IS NOT NULL),
@@ -47,10 +49,12 @@ terms AS (
         list_filter(list_transform(range(1, greatest(len(w) - 2, 0) + 1),
                     i -> w[i] || '_' || w[i + 1] || '_' || w[i + 2]), x -> x IS NOT NULL))
     END AS terms
-  FROM words)
-"""
+  FROM """ + prefix + "words)"
+
+
+COMMENT_TOKENS_SQL = "WITH " + tokens_cte() + "\nSELECT id, retrieved_on, tokens FROM tok"
 
-COMMENT_TERM_BAGS_SQL = "WITH " + TERMS_CTE + "SELECT id, retrieved_on, terms FROM terms"
+COMMENT_TERM_BAGS_SQL = "WITH " + terms_cte() + "\nSELECT id, retrieved_on, terms FROM terms"
 
 
 def comment_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

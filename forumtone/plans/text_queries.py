@@ -37,17 +37,17 @@ def terms_cte(source: str = "forum_comments", carry: str = "id, retrieved_on",
     then trigrams, in text order."""
     return tokens_cte(source, carry, prefix) + ",\n" + prefix + r"""words AS (
   SELECT """ + carry + r""", tokens,
-         list_transform(tokens, x -> CASE WHEN x IN ('.', ',', '!', '?', ';', ':') THEN NULL ELSE x END) AS w
+         list_transform(tokens, lambda x: CASE WHEN x IN ('.', ',', '!', '?', ';', ':') THEN NULL ELSE x END) AS w
   FROM """ + prefix + r"""tok),
 """ + prefix + r"""terms AS (
   SELECT """ + carry + r""", tokens, w,
     CASE WHEN w IS NULL THEN NULL ELSE
       list_concat(
-        list_filter(w, x -> x IS NOT NULL),
+        list_filter(w, lambda x: x IS NOT NULL),
         list_filter(list_transform(range(1, greatest(len(w) - 1, 0) + 1),
-                    i -> w[i] || '_' || w[i + 1]), x -> x IS NOT NULL),
+                    lambda i: w[i] || '_' || w[i + 1]), lambda x: x IS NOT NULL),
         list_filter(list_transform(range(1, greatest(len(w) - 2, 0) + 1),
-                    i -> w[i] || '_' || w[i + 1] || '_' || w[i + 2]), x -> x IS NOT NULL))
+                    lambda i: w[i] || '_' || w[i + 1] || '_' || w[i + 2]), lambda x: x IS NOT NULL))
     END AS terms
   FROM """ + prefix + "words)"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,17 +41,25 @@ def build_session(master: str | None = None, app_name: str = "forumtone",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs write their intermediate tables and cut lineage there. It must be set
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); on a
-    cluster it is a shared file system, never a machine-local folder.
+    Jobs write their intermediate tables and cut lineage there. The folder is
+    read from the session (``spark.checkpoint.dir`` or the context's
+    checkpoint folder). Only a local-mode session without one, such as a test
+    or a laptop run, gets a fresh folder of its own; on a cluster a missing
+    setting is an error, since a machine-local folder would not survive the
+    loss of an executor.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
-    return root
+    root = tempfile.mkdtemp(prefix="forumtone-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:

@@ -53,7 +53,8 @@ POSITIVE_INDEX_BOUNDS = (0.30, 0.45)
 NET_INDEX_BOUNDS = (0.25, 0.70)
 NEGATIVE_INDEX_BOUNDS = (0.95, 0.75)
 
-# Cut-over time of the two stand-in crawl batches (2018-02-01 00:00 UTC).
+# Default cut-over time splitting a comment table into an earlier and a later
+# crawl batch for replaying upserts (2018-02-01 00:00 UTC).
 SECOND_BATCH_START = 1_517_443_200
 
 # Sampling rate of the quick daily estimate.

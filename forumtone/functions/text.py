@@ -103,7 +103,7 @@ def term_bag_from_words(words: Column | str, keep_empty: bool = False) -> Column
 
     ``words`` is a token array whose clause marks are already NULL (see
     ``mark_free_words``). With ``keep_empty`` each empty n-gram group adds one
-    empty-string term, as the original per-row tokenizer did.
+    empty-string term instead of nothing.
     """
     w = _col(words)
     groups = [

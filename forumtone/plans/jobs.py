@@ -23,7 +23,7 @@ from forumtone.config import DEFAULT_SEED, NUM_FOLDS, REG_PARAM, TARGET_LABEL_CO
 from forumtone.functions import text
 from forumtone.operators import corpus, heads, labels, reports, splits, vocabulary
 from forumtone.sources import report_csv
-from forumtone.sources.tables import Inputs
+from forumtone.sources.tables import Inputs, input_fingerprint, read_table
 from forumtone.session import work_folder
 
 
@@ -35,7 +35,9 @@ def labelled_terms(inputs: Inputs, seed: int = DEFAULT_SEED, num_folds: int = NU
     """Valid labelled rows with targets, term bag, half and fold."""
     labelled = labels.labelled_comments(inputs.labels, inputs.comments, label_col)
     targets = labels.stance_targets(labelled, label_col)
-    with_terms = text.with_terms(targets, "body").drop("body")
+    # A labelled comment whose body is NULL has no terms: an all-zero row.
+    with_terms = (text.with_terms(targets, "body").drop("body")
+                  .withColumn("terms", F.coalesce("terms", F.array().cast("array<string>"))))
     return (with_terms
             .withColumn("half", splits.train_test_half("input_id", seed))
             .withColumn("fold", splits.fold_of("input_id", seed, num_folds)))
@@ -100,8 +102,13 @@ def train_heads(spark: SparkSession, inputs: Inputs, seed: int = DEFAULT_SEED,
 
 def model_folder(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
                  reg_params=(REG_PARAM,), vocabulary_from: str = "all") -> str:
-    """Stable folder of the model trained from ``base_dir`` with these settings."""
-    key = f"{os.path.abspath(base_dir)}|{seed}|{tuple(reg_params)}|{vocabulary_from}"
+    """Stable folder of the model trained from ``base_dir`` with these settings.
+
+    The key holds a fingerprint of the comment and label files, so a model is
+    reused only for unchanged inputs.
+    """
+    inputs = input_fingerprint(spark, base_dir, ("forum_comments", "stance_labels"))
+    key = f"{os.path.abspath(base_dir)}|{inputs}|{seed}|{tuple(reg_params)}|{vocabulary_from}"
     return work_folder(spark, "models", hashlib.sha1(key.encode()).hexdigest()[:16])
 
 
@@ -131,6 +138,24 @@ def _subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory())
 
 
+def stored_scores(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The scored table of ``base_dir`` under the default model, written once.
+
+    Reports read this table instead of re-scoring: the corpus is tokenized and
+    scored once per input and model, like the score stage of a scheduled job.
+    The folder is keyed by the model folder (itself keyed by the input
+    fingerprint), and a version is used only once its write has completed.
+    """
+    model = trained_model(spark, base_dir, seed)
+    root = os.path.join(model_folder(spark, base_dir, seed), "scored")
+    for path in _subfolders(spark, root):
+        if heads.path_exists(spark, os.path.join(path, "_SUCCESS")):
+            return spark.read.parquet(path)
+    path = os.path.join(root, uuid.uuid4().hex[:12])
+    scored_comments(read_table(spark, base_dir, "forum_comments"), model).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def training_summary(spark: SparkSession, model: heads.SentimentModel) -> DataFrame:
     rows = [(s["head"], s["labelled_rows"], s["vocabulary_size"], s["train_rows"],
              s["train_positives"], s["cv_auc"]) for s in model.summary]
@@ -189,8 +214,18 @@ def score(spark: SparkSession, base_dir: str, model_path: str, scored_path: str,
 def report(spark: SparkSession, base_dir: str, scored_path: str, report_dir: str,
            overwrite: bool = False) -> DataFrame:
     """Write the six share reports as single-file CSV folders; return the long table."""
-    scored = spark.read.parquet(scored_path)
-    stories = reports.latest_stories(Inputs.load(spark, base_dir).submissions)
+    return write_reports(spark.read.parquet(scored_path), Inputs.load(spark, base_dir).submissions,
+                         report_dir, overwrite)
+
+
+def write_reports(scored: DataFrame, submissions: DataFrame, report_dir: str,
+                  overwrite: bool = False) -> DataFrame:
+    """The six reports of a scored table, each written as a single-file CSV folder.
+
+    All six come from one pass over the scored table (see ``report_suite``);
+    the long result is kept in memory while the six small files are written.
+    """
+    stories = reports.latest_stories(submissions)
     suite = heads.persist(reports.report_suite(scored, stories))
     for name in reports.REPORT_ORDER:
         part = reports.suite_part(suite, name)

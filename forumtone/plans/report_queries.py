@@ -1,7 +1,7 @@
 """Share reports and their derivatives: CSV folders, previews, maps and estimates.
 
-Scores come from the saved heads of ``jobs.trained_model``; stories are the
-latest crawl of each story id.
+Scores come from the stored scored table of ``jobs.stored_scores`` (written
+once per input and model); stories are the latest crawl of each story id.
 """
 
 from __future__ import annotations
@@ -32,9 +32,8 @@ REPORT_TYPES = {
 
 
 def scored_and_stories(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Scored comments (in memory, not stored) and the latest stories."""
-    model = jobs.trained_model(spark, base_dir)
-    scored = jobs.scored_comments(read_table(spark, base_dir, "forum_comments"), model)
+    """The stored scored table of these inputs and the latest stories."""
+    scored = jobs.stored_scores(spark, base_dir)
     stories = reports.latest_stories(read_table(spark, base_dir, "forum_submissions"))
     return scored, stories
 
@@ -101,17 +100,14 @@ def title_report_preview(spark: SparkSession, base_dir: str, rows: int = 20) ->
 
 
 def sentiment_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score into a stored table, then write the six reports as CSV folders.
+    """Write the six reports of the stored scored table as CSV folders.
 
     Returns the long table: report, key as text, shares.
     """
-    model = jobs.trained_model(spark, base_dir)
     folder = fresh_work_folder(spark, "report-suite")
-    model_path = os.path.join(folder, "model")
-    model.save(model_path)
-    scored_path = os.path.join(folder, "scored")
-    jobs.score(spark, base_dir, model_path, scored_path)
-    return jobs.report(spark, base_dir, scored_path, os.path.join(folder, "reports"))
+    return jobs.write_reports(jobs.stored_scores(spark, base_dir),
+                              read_table(spark, base_dir, "forum_submissions"),
+                              os.path.join(folder, "reports"))
 
 
 def sentiment_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:

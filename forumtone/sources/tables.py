@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -24,6 +25,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def input_fingerprint(spark: SparkSession, base_dir: str, names) -> str:
+    """A digest of the files behind the named tables: paths, sizes and
+    modification times, listed through the cluster file system (no data read).
+
+    Results stored for one fingerprint are reused only while the inputs stay
+    the same; a rewritten table gives a new fingerprint.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in sorted(names):
+        root = jvm.org.apache.hadoop.fs.Path(os.path.join(base_dir, f"{name}.parquet"))
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            entries.append(f"{name}:missing")
+            continue
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The raw inputs of the sentiment job as lazily scanned DataFrames."""

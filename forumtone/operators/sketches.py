@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 # Heavy buckets are shipped to every task when there are at most this many.
 MAX_BROADCAST_BUCKETS = 2_000_000
 
+# Default sketch width per row: 2**20 buckets. The sketch table holds at most
+# depth x width cells whatever the corpus size, and this width meets the error
+# bound while documents average up to width * error / e distinct terms (about
+# 190 at the default error); beyond that the sketch is rebuilt wider.
+DEFAULT_WIDTH = 1 << 20
+
 
 def sketch_shape(n_docs: int, n_pairs: int, error: float, confidence: float) -> tuple[int, int]:
     """(depth, width) so that each estimate exceeds the truth by more than
@@ -29,32 +35,57 @@ def sketch_shape(n_docs: int, n_pairs: int, error: float, confidence: float) ->
     return depth, width
 
 
+def _buckets(term, depth: int, width: int):
+    return [F.pmod(F.xxhash64(F.lit(i), term), F.lit(width)) for i in range(depth)]
+
+
+def _sketch(per_doc: DataFrame, depth: int, width: int) -> DataFrame:
+    """Count-min cells (row, bucket, cnt) of the documents' distinct terms, in one
+    aggregation with map-side combining. A cell (-1, 0) counts the documents."""
+    cells = F.flatten(F.transform(
+        F.col("t"),
+        lambda x: F.array(*[F.struct(F.lit(i).alias("row"), b.alias("bucket"))
+                            for i, b in enumerate(_buckets(x, depth, width))])))
+    doc = F.array(F.struct(F.lit(-1).alias("row"), F.lit(0).cast("bigint").alias("bucket")))
+    exploded = per_doc.select(F.explode(F.concat(cells, doc)).alias("c")).select("c.*")
+    return exploded.groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def frequent_terms(docs: DataFrame, terms_col: str = "terms", support: float = 0.001,
-                   error: float = 0.0005, confidence: float = 0.99) -> DataFrame:
+                   error: float = 0.0005, confidence: float = 0.99,
+                   width: int = DEFAULT_WIDTH) -> DataFrame:
     """Terms whose estimated document frequency is at least ``support * N``.
 
     ``docs`` holds one row per document with an array of terms; a document
     counts once per term. Output: term, doc_freq (the estimate).
+
+    Two passes over the documents: one builds the sketch (and counts the
+    documents and term pairs), one looks up the terms whose every bucket is
+    heavy. Should the documents hold more distinct terms on average than the
+    width allows for the error bound, the sketch is rebuilt wider first.
     """
     per_doc = docs.select(F.array_distinct(terms_col).alias("t")).filter(F.col("t").isNotNull())
-    stats = per_doc.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("t")).alias("m")).first()
-    n_docs, n_pairs = int(stats["n"]), int(stats["m"] or 0)
-    depth, width = sketch_shape(n_docs, n_pairs, error, confidence)
+    depth, _ = sketch_shape(1, 1, error, confidence)
+    sketch = _sketch(per_doc, depth, width).persist()
+    totals = {r["row"]: r["n"] for r in sketch.filter(F.col("row") <= 0).groupBy("row")
+              .agg(F.sum("cnt").alias("n")).collect()}
+    n_docs, n_pairs = int(totals.get(-1, 0)), int(totals.get(0, 0))
+    _, needed = sketch_shape(n_docs, n_pairs, error, confidence)
+    if needed > width:
+        sketch.unpersist()
+        width = needed
+        sketch = _sketch(per_doc, depth, width).persist()
     threshold = support * n_docs
 
-    occurrences = per_doc.select(F.explode("t").alias("term"))
-    bucket_cols = [F.pmod(F.xxhash64(F.lit(i), F.col("term")), F.lit(width)).alias(f"b{i}")
-                   for i in range(depth)]
-    occurrences = occurrences.select("term", *bucket_cols)
-
-    cells = occurrences.select(F.posexplode(F.array(*[F.col(f"b{i}") for i in range(depth)]))
-                               .alias("row", "bucket"))
-    sketch = cells.groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    heavy = sketch.filter(F.col("cnt") >= F.lit(threshold)).persist()
+    heavy = sketch.filter((F.col("row") >= 0) & (F.col("cnt") >= F.lit(threshold))).persist()
     small = heavy.count() <= MAX_BROADCAST_BUCKETS
+    sketch.unpersist()
 
     # A term is kept only if every one of its buckets is heavy; each join is a
     # lookup of the term's bucket count, and a miss removes the occurrence.
+    occurrences = per_doc.select(F.explode("t").alias("term"))
+    occurrences = occurrences.select(
+        "term", *[b.alias(f"b{i}") for i, b in enumerate(_buckets(F.col("term"), depth, width))])
     for i in range(depth):
         lookup = heavy.filter(F.col("row") == i).select(
             F.col("bucket").alias(f"b{i}"), F.col("cnt").alias(f"c{i}"))

@@ -1,0 +1,35 @@
+"""Count-min frequent terms against exact document frequencies on built rows."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+import pytest
+
+from forumtone.operators import sketches
+
+
+@pytest.mark.parametrize("width", [sketches.DEFAULT_WIDTH, 4])
+def test_frequent_terms_bound(spark, width):
+    rng = random.Random(7)
+    vocab = [f"w{i}" for i in range(400)]
+    docs = []
+    for d in range(2000):
+        terms = [vocab[min(int(rng.paretovariate(1.2)) - 1, 399)] for _ in range(rng.randint(0, 30))]
+        terms += ["everywhere"] * 3  # repeats inside one document count once
+        docs.append((d, terms))
+    docs.append((2000, None))
+    df = spark.createDataFrame(docs, "id int, terms array<string>")
+    truth = Counter(t for _, ts in docs if ts is not None for t in set(ts))
+    n = sum(1 for _, ts in docs if ts is not None)
+    support, error = 0.01, 0.005
+    got = {r.term: r.doc_freq for r in
+           sketches.frequent_terms(df, support=support, error=error, width=width).collect()}
+    assert got["everywhere"] == n
+    for term, est in got.items():
+        assert truth[term] <= est <= truth[term] + error * n
+        assert est >= support * n
+    for term, count in truth.items():
+        if count >= support * n:
+            assert term in got

@@ -170,7 +170,10 @@ def daily_sums(scored: DataFrame, stories: DataFrame) -> DataFrame:
                .groupBy("link_id", "day")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("pos").cast("long").alias("sum_pos"),
                     F.sum("neg").cast("long").alias("sum_neg")))
-    joined = partial.join(stories.select("story_id"), partial.link_id == stories.story_id, "left_semi")
+    # Inner join on the unique story id: the same rows as a semi-join, but the
+    # optimizer keeps it above the pre-aggregation, so a hot story is one row
+    # per day when it meets the stories.
+    joined = partial.join(stories.select("story_id"), partial.link_id == stories.story_id, "inner")
     return joined.groupBy("day").agg(
         F.sum("n").cast("long").alias("n"), F.sum("sum_pos").cast("long").alias("sum_pos"),
         F.sum("sum_neg").cast("long").alias("sum_neg"),

@@ -81,8 +81,11 @@ def share_report(scored: DataFrame, stories: DataFrame, report: str) -> DataFram
         if report == "state":
             rows = rows.filter(F.col(key_name).isNotNull())
         partial = _sums(rows, ["link_id", key_name])
+        # Inner join on the unique story id rather than a semi-join: the
+        # optimizer would push a semi-join below the pre-aggregation and
+        # shuffle raw comments by story, a hot thread landing in one task.
         joined = partial.join(stories.select("story_id"),
-                              partial.link_id == stories.story_id, "left_semi")
+                              partial.link_id == stories.story_id, "inner")
     else:
         partial = _sums(scored.select("link_id", "pos", "neg"), ["link_id"])
         story_col = "title" if report == "title" else "s_score"

@@ -41,14 +41,21 @@ def _buckets(term, depth: int, width: int):
 
 def _sketch(per_doc: DataFrame, depth: int, width: int) -> DataFrame:
     """Count-min cells (row, bucket, cnt) of the documents' distinct terms, in one
-    aggregation with map-side combining. A cell (-1, 0) counts the documents."""
-    cells = F.flatten(F.transform(
-        F.col("t"),
-        lambda x: F.array(*[F.struct(F.lit(i).alias("row"), b.alias("bucket"))
-                            for i, b in enumerate(_buckets(x, depth, width))])))
-    doc = F.array(F.struct(F.lit(-1).alias("row"), F.lit(0).cast("bigint").alias("bucket")))
-    exploded = per_doc.select(F.explode(F.concat(cells, doc)).alias("c")).select("c.*")
-    return exploded.groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    aggregation with map-side combining.
+
+    Each document also contributes one NULL term whose buckets are -1, so the
+    cell (0, -1) counts the documents. The cells come from a ``stack``
+    generator over plain hash columns, which stays in generated code.
+    """
+    term = F.col("term")
+    occurrences = per_doc.select(
+        F.explode(F.concat("t", F.array(F.lit(None).cast("string")))).alias("term"))
+    hashed = occurrences.select(*[
+        F.when(term.isNull(), F.lit(-1).cast("bigint")).otherwise(b).alias(f"b{i}")
+        for i, b in enumerate(_buckets(term, depth, width))])
+    pairs = ", ".join(f"{i}, b{i}" for i in range(depth))
+    cells = hashed.selectExpr(f"stack({depth}, {pairs}) AS (row, bucket)")
+    return cells.groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def frequent_terms(docs: DataFrame, terms_col: str = "terms", support: float = 0.001,
@@ -67,9 +74,10 @@ def frequent_terms(docs: DataFrame, terms_col: str = "terms", support: float = 0
     per_doc = docs.select(F.array_distinct(terms_col).alias("t")).filter(F.col("t").isNotNull())
     depth, _ = sketch_shape(1, 1, error, confidence)
     sketch = _sketch(per_doc, depth, width).persist()
-    totals = {r["row"]: r["n"] for r in sketch.filter(F.col("row") <= 0).groupBy("row")
-              .agg(F.sum("cnt").alias("n")).collect()}
-    n_docs, n_pairs = int(totals.get(-1, 0)), int(totals.get(0, 0))
+    totals = sketch.filter(F.col("row") == 0).agg(
+        F.sum(F.when(F.col("bucket") < 0, F.col("cnt"))).alias("docs"),
+        F.sum(F.when(F.col("bucket") >= 0, F.col("cnt"))).alias("pairs")).first()
+    n_docs, n_pairs = int(totals["docs"] or 0), int(totals["pairs"] or 0)
     _, needed = sketch_shape(n_docs, n_pairs, error, confidence)
     if needed > width:
         sketch.unpersist()
@@ -77,7 +85,7 @@ def frequent_terms(docs: DataFrame, terms_col: str = "terms", support: float = 0
         sketch = _sketch(per_doc, depth, width).persist()
     threshold = support * n_docs
 
-    heavy = sketch.filter((F.col("row") >= 0) & (F.col("cnt") >= F.lit(threshold))).persist()
+    heavy = sketch.filter((F.col("bucket") >= 0) & (F.col("cnt") >= F.lit(threshold))).persist()
     small = heavy.count() <= MAX_BROADCAST_BUCKETS
     sketch.unpersist()
 

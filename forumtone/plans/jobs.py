@@ -169,9 +169,19 @@ def train(spark: SparkSession, base_dir: str, model_path: str, seed: int = DEFAU
     """Train and save the vocabulary and both heads; return the training summary."""
     run = train_heads(spark, Inputs.load(spark, base_dir), seed)
     run.model.save(model_path, overwrite=overwrite)
+    remember_model(spark, base_dir, run.model, seed)
     return training_summary(spark, run.model)
 
 
+def remember_model(spark: SparkSession, base_dir: str, model: heads.SentimentModel,
+                   seed: int = DEFAULT_SEED) -> None:
+    """Keep a model trained with the default settings as the stored model of
+    these inputs, so later queries load it instead of training again."""
+    root = model_folder(spark, base_dir, seed)
+    if not any(heads.SentimentModel.is_complete(p) for p in _subfolders(spark, root)):
+        model.save(os.path.join(root, uuid.uuid4().hex[:12]))
+
+
 # ----------------------------------------------------------------- scoring
 
 

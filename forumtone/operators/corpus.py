@@ -61,6 +61,20 @@ def scoring_exclusions(comments: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def scoring_exclusion_counts(comments: DataFrame) -> DataFrame:
+    """Comments left out of scoring per UTC creation day and first reason.
+
+    Shows whether the quote and sarcasm filter removes an even share of each
+    day or shifts the daily report. One aggregation by (day, reason) after the
+    latest-crawl reduction; both are map-side combined.
+    """
+    latest = latest_comments(comments, ("id", "retrieved_on", "body", "created_utc"))
+    reasons = latest.select(keys.utc_day("created_utc").alias("day"),
+                            keys.exclusion_reason("body").alias("reason"))
+    return (reasons.filter(F.col("reason").isNotNull())
+            .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("comments")))
+
+
 def scoring_terms(comments: DataFrame) -> DataFrame:
     """The scoring set with its term bag, ready for vectorizing."""
     return text.with_terms(scoring_set(comments))

@@ -103,6 +103,29 @@ def conflicting_label_ids(labels: DataFrame, label_columns=LABEL_COLUMNS) -> Dat
     return grouped.filter(distinct_values > 1)
 
 
+def label_agreement(labels: DataFrame, label_columns=LABEL_COLUMNS) -> DataFrame:
+    """For ids labelled more than once, how often their rows agree, per label column.
+
+    NULL counts as a value of its own. Output per column: repeated_ids (ids
+    with two or more rows), agreeing_ids (ids whose rows all hold one value)
+    and agreement_share. A column no id repeats in gives no row.
+    """
+    stacked = None
+    for name in label_columns:
+        part = labels.select("input_id", F.lit(name).alias("label_column"),
+                             F.col(name).alias("value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    values = stacked.groupBy("input_id", "label_column", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_id = values.groupBy("input_id", "label_column").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_values"))
+    repeated = per_id.filter(F.col("rows") > 1)
+    return repeated.groupBy("label_column").agg(
+        F.count(F.lit(1)).alias("repeated_ids"),
+        F.sum((F.col("distinct_values") == 1).cast("long")).alias("agreeing_ids"),
+    ).withColumn("agreement_share", F.col("agreeing_ids") / F.col("repeated_ids"))
+
+
 def stance_code_counts(labels: DataFrame, label_columns=LABEL_COLUMNS) -> DataFrame:
     """Rows per stored value (untrimmed, NULL its own code) of each label column."""
     stacked = None

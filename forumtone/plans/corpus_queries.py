@@ -54,6 +54,17 @@ FROM latest
 WHERE body IS NULL OR starts_with(body, '&gt') OR contains(body, '/s')
 """
 
+SCORING_EXCLUSION_COUNTS_SQL = "WITH latest AS (" + LATEST_COMMENT_VERSIONS_SQL + """),
+excluded AS (
+  SELECT DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS day,
+         CASE WHEN body IS NULL THEN 'null_body'
+              WHEN starts_with(body, '&gt') THEN 'quote'
+              ELSE 'sarcasm' END AS reason
+  FROM latest
+  WHERE body IS NULL OR starts_with(body, '&gt') OR contains(body, '/s'))
+SELECT day, reason, count(*) AS comments FROM excluded GROUP BY day, reason
+"""
+
 CORPUS_TERM_DOCUMENT_FREQUENCY_SQL = "WITH " + _SCORING_SET_CTE + ", " + terms_cte("kept") + """,
 pairs AS (SELECT DISTINCT id, unnest(terms) AS term FROM terms)
 SELECT term, count(*) AS doc_freq FROM pairs GROUP BY term HAVING count(*) >= 10
@@ -117,6 +128,11 @@ def scoring_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus.scoring_exclusions(read_table(spark, base_dir, "forum_comments"))
 
 
+def scoring_exclusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments left out of scoring per UTC day and reason."""
+    return corpus.scoring_exclusion_counts(read_table(spark, base_dir, "forum_comments"))
+
+
 def corpus_term_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Document frequency over the scoring set of every term in at least 10 comments."""
     return corpus.corpus_term_document_frequency(read_table(spark, base_dir, "forum_comments"))

@@ -118,6 +118,22 @@ UNION ALL SELECT 'label_leader', label_leader, count(*) FROM stance_labels GROUP
 """
 
 
+LABEL_AGREEMENT_BY_COLUMN_SQL = """
+WITH stacked AS (
+  SELECT input_id, 'label_party_a' AS label_column, label_party_a AS value FROM stance_labels
+  UNION ALL SELECT input_id, 'label_party_b', label_party_b FROM stance_labels
+  UNION ALL SELECT input_id, 'label_leader', label_leader FROM stance_labels),
+per_id AS (
+  SELECT input_id, label_column, count(*) AS n_rows,
+         count(DISTINCT coalesce(value, chr(0) || 'null')) AS distinct_values
+  FROM stacked GROUP BY input_id, label_column)
+SELECT label_column, count(*) AS repeated_ids,
+       sum(CASE WHEN distinct_values = 1 THEN 1 ELSE 0 END) AS agreeing_ids,
+       sum(CASE WHEN distinct_values = 1 THEN 1 ELSE 0 END) / count(*) AS agreement_share
+FROM per_id WHERE n_rows > 1 GROUP BY label_column
+"""
+
+
 def _inputs(spark: SparkSession, base_dir: str) -> Inputs:
     return Inputs.load(spark, base_dir)
 
@@ -200,6 +216,11 @@ def validate_stance_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(folder + "/quarantine")
 
 
+def label_agreement_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often ids labelled more than once agree, per label column."""
+    return labels.label_agreement(read_table(spark, base_dir, "stance_labels"))
+
+
 def stance_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per stored code of each label column, NULL a code of its own."""
     return labels.stance_code_counts(read_table(spark, base_dir, "stance_labels"))

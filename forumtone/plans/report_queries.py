@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from forumtone.config import DEFAULT_SEED, SAMPLE_FRACTION
 from forumtone.functions import keys
-from forumtone.operators import reports, splits
+from forumtone.operators import reports, splits, sql_reports
 from forumtone.operators.versions import latest_versions
 from forumtone.plans import jobs
 from forumtone.session import fresh_work_folder
@@ -83,6 +83,13 @@ def shares_by_award_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return share_report(spark, base_dir, "gilded")
 
 
+def shares_by_state_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The state report as one SQL statement over registered views, using the
+    library's SQL functions; the same rows as ``shares_by_state``."""
+    return sql_reports.share_report_sql(jobs.stored_scores(spark, base_dir),
+                                        read_table(spark, base_dir, "forum_submissions"), "state")
+
+
 def net_negativity_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative share minus positive share per state."""
     return reports.net_negativity(share_report(spark, base_dir, "state"))

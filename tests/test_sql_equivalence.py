@@ -40,6 +40,8 @@ CASES = {
     "validate_stance_labels": (lq.validate_stance_labels, lq.VALIDATE_STANCE_LABELS_SQL),
     "stance_code_counts": (lq.stance_code_counts, lq.STANCE_CODE_COUNTS_SQL),
     "report_csv_round_trip": (rq.report_csv_round_trip, rq.REPORT_CSV_ROUND_TRIP_SQL),
+    "scoring_exclusion_counts": (cq.scoring_exclusion_counts, cq.SCORING_EXCLUSION_COUNTS_SQL),
+    "label_agreement_by_column": (lq.label_agreement_by_column, lq.LABEL_AGREEMENT_BY_COLUMN_SQL),
     # The merged table equals the latest crawl of every comment.
     "merge_comment_recrawls": (mq.merge_comment_recrawls, cq.LATEST_COMMENT_VERSIONS_SQL),
 }

@@ -36,3 +36,11 @@ def test_sql_report_equals_dataframe_report(spark, data_root, report):
     via_df = reports.share_report(scored, reports.latest_stories(submissions), report)
     assert via_sql.columns == via_df.columns
     assert spark_rows(via_sql) == spark_rows(via_df)
+
+
+def test_state_report_query_through_sql(spark, data_root):
+    from forumtone.plans import report_queries
+
+    folder = table_dir(data_root, "sf0.01")
+    assert spark_rows(report_queries.shares_by_state_sql(spark, folder)) == \
+        spark_rows(report_queries.shares_by_state(spark, folder))

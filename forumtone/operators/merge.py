@@ -9,7 +9,9 @@ with the same batch produces the same rows.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,24 +121,40 @@ def initial_scored_state(comments: DataFrame, model: heads.SentimentModel) -> Da
 
 
 def merge_scored_state(state: DataFrame, batch: DataFrame,
-                       model: heads.SentimentModel) -> tuple[DataFrame, DataFrame]:
+                       model: heads.SentimentModel) -> "ScoredMerge":
     """Merge a batch of crawls into the scored state by comment id.
 
     Only crawls strictly newer than the stored row (or of new ids) are scored.
-    Returns (new state, changes), where changes holds, per touched id, the
-    ``old_day`` and ``new_day`` of its scored versions (NULL when unscored).
+    Returns a ``ScoredMerge``: the new state and the changes, which hold, per
+    touched id, the ``old_day`` and ``new_day`` of its scored versions (NULL
+    when unscored). The freshly scored rows (no text, one per changed id) are
+    persisted so that writing the new state and listing the changes score
+    them once.
     """
     latest = corpus.latest_comments(batch)
     known = state.select("id", F.col("retrieved_on").alias("__stored_on"))
     newer = (latest.join(known, "id", "left")
              .filter(F.col("__stored_on").isNull() | (F.col("retrieved_on") > F.col("__stored_on")))
              .drop("__stored_on"))
-    fresh = score_crawls(newer, model)
+    fresh = score_crawls(newer, model).persist(StorageLevel.MEMORY_AND_DISK)
     new_state = upsert_latest(state, fresh)
     old = state.select("id", F.when(F.col("scored"), keys.utc_day("created_utc")).alias("old_day"))
     new = fresh.select("id", F.when(F.col("scored"), keys.utc_day("created_utc")).alias("new_day"))
     changes = new.join(old, "id", "left")
-    return new_state, changes
+    return ScoredMerge(new_state, changes, fresh)
+
+
+@dataclass
+class ScoredMerge:
+    """Result of ``merge_scored_state``: the new state, the changes, and the
+    persisted scored rows both are built from (free them with ``release``)."""
+
+    state: DataFrame
+    changes: DataFrame
+    scored: DataFrame
+
+    def release(self) -> None:
+        self.scored.unpersist()
 
 
 def scored_view(state: DataFrame) -> DataFrame:

@@ -47,8 +47,9 @@ def upsert_scored_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score batch 1, merge batch 2 (twice) by id scoring only newer crawls."""
     model, second, state, stored = _scored_tables(spark, base_dir)
     for _ in range(2):
-        merged, _changes = merge.merge_scored_state(stored, second, model)
-        stored = state.write(merged)
+        result = merge.merge_scored_state(stored, second, model)
+        stored = state.write(result.state)
+        result.release()
     return merge.scored_view(stored)
 
 
@@ -58,14 +59,13 @@ def incremental_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     stories = reports.latest_stories(read_table(spark, base_dir, "forum_submissions"))
     report_path = os.path.join(fresh_work_folder(spark, "daily"), "report")
     merge.write_daily_report(merge.daily_sums(merge.scored_view(stored), stories), report_path)
-    merged, changes = merge.merge_scored_state(stored, second, model)
-    changes = changes.persist()
-    stored = state.write(merged)
-    days = merge.touched_days(changes)
+    result = merge.merge_scored_state(stored, second, model)
+    stored = state.write(result.state)
+    days = merge.touched_days(result.changes)
     scored = merge.scored_view(stored)
     affected = scored.join(days, merge_day_col(scored) == days.day, "left_semi")
     merge.write_daily_report(merge.daily_sums(affected, stories), report_path, only_days=days)
-    changes.unpersist()
+    result.release()
     return merge.read_daily_report(spark, report_path)
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumtone.config import STATE_NAMES
-from forumtone.operators import corpus, profiling
+from forumtone.operators import corpus, profiling, sketches, validation
 from forumtone.operators.partitioning import spread_for_cpu
 from forumtone.operators.versions import latest_versions
 from forumtone.plans.text_queries import terms_cte
+from forumtone.session import fresh_work_folder
 from forumtone.sources.tables import read_table
 
 _STATES_SQL = ", ".join("'" + s + "'" for s in STATE_NAMES)
@@ -164,8 +165,6 @@ def validate_comment_records(spark: SparkSession, base_dir: str) -> DataFrame:
     quarantine table, both in a fresh folder under the checkpoint root; the
     quarantine table is returned.
     """
-    from forumtone.operators import validation
-    from forumtone.session import fresh_work_folder
 
     folder = fresh_work_folder(spark, "validated-comments")
     _, quarantine = validation.write_validated_comments(
@@ -176,8 +175,6 @@ def validate_comment_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_term_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequent terms of the scoring set by count-min sketch, in bounded memory."""
-    from forumtone.operators import sketches
-
     terms = corpus.scoring_terms(read_table(spark, base_dir, "forum_comments")).select("terms")
     return sketches.frequent_terms(spread_for_cpu(terms), support=0.001, error=0.0005,
                                    confidence=0.99)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from forumtone.config import DEFAULT_SEED, SAMPLE_FRACTION
 from forumtone.functions import keys
-from forumtone.operators import reports, splits, sql_reports
+from forumtone.operators import merge, reports, splits, sql_reports
 from forumtone.operators.versions import latest_versions
 from forumtone.plans import jobs
 from forumtone.session import fresh_work_folder
@@ -171,9 +171,7 @@ def approx_daily_shares_sampled(spark: SparkSession, base_dir: str, seed: int =
     sampled = comments.filter(splits.id_sample("id", seed, fraction))
     scored = jobs.scored_comments(sampled, model)
     stories = reports.latest_stories(read_table(spark, base_dir, "forum_submissions"))
-    from forumtone.operators.merge import daily_sums
-
-    daily = daily_sums(scored, stories)
+    daily = merge.daily_sums(scored, stories)
     return daily.select("day", F.col("n").alias("sampled_comments"),
                         "pos_percentage", "neg_percentage").orderBy("day")
 

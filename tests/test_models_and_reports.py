@@ -12,7 +12,7 @@ import math
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows, duck_rows, duck_views, spark_rows, table_dir
+from conftest import duck_rows, duck_views, table_dir
 from forumtone.plans import corpus_queries as cq
 from forumtone.plans import merge_queries as mq
 from forumtone.plans import model_queries as mdl

@@ -13,14 +13,19 @@ from forumtone.operators.versions import latest_versions
 def orphan_comments_by_story(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per story id missing from the story dump, its number of comment ids.
 
-    Comments are reduced to one latest crawl per id; the story side is only its
-    distinct ids, and the anti-join keeps comments whose story key matches none.
+    Comments are reduced to one latest crawl per id and counted per story key
+    first (map-side combined), so a hot thread is one row before it meets the
+    story ids. The story side is its distinct ids; a left join with a NULL
+    check keeps the unmatched keys. An anti-join would be pushed below the
+    count by the optimizer and shuffle every comment by story.
     """
     latest = latest_versions(comments.select("id", "retrieved_on", "link_id"))
-    with_key = latest.select("id", keys.story_key("link_id").alias("story_id"))
-    story_ids = submissions.select(F.col("id").alias("story_id")).distinct()
-    orphans = with_key.join(story_ids, "story_id", "left_anti")
-    return orphans.groupBy("story_id").agg(F.count(F.lit(1)).alias("comments"))
+    per_story = (latest.select(keys.story_key("link_id").alias("story_id"))
+                 .groupBy("story_id").agg(F.count(F.lit(1)).alias("comments")))
+    story_ids = (submissions.select(F.col("id").alias("known_id")).distinct()
+                 .withColumn("__known", F.lit(True)))
+    joined = per_story.join(story_ids, per_story.story_id == story_ids.known_id, "left")
+    return joined.filter(F.col("__known").isNull()).select("story_id", "comments")
 
 
 def state_flair_coverage(comments: DataFrame, names=STATE_NAMES) -> DataFrame:

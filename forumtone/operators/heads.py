@@ -64,15 +64,19 @@ def class_one_probability(model: LogisticRegressionModel, df: DataFrame, out: st
     return m.transform(df).withColumn(out, keys.class_one_probability(tmp)).drop(tmp)
 
 
-def area_under_roc(scored: DataFrame, score_col: str, label_col: str) -> tuple[int, int, float | None]:
+def area_under_roc(scored: DataFrame, score_col: str, label_col: str,
+                   counts: tuple[int, int] | None = None) -> tuple[int, int, float | None]:
     """(rows, positives, AUC) of ``score_col`` against a 0/1 label; tied scores count half.
 
     AUC is None when only one class is present. MLlib's evaluator with no
     down-sampling sorts scores distributedly and integrates the exact ROC curve.
+    ``counts`` (rows, positives), when already known, saves one pass.
     """
-    counts = scored.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(F.col(label_col).cast("long")).alias("p")).first()
-    n, p = int(counts["n"]), int(counts["p"] or 0)
+    if counts is None:
+        row = scored.agg(F.count(F.lit(1)).alias("n"),
+                         F.sum(F.col(label_col).cast("long")).alias("p")).first()
+        counts = (int(row["n"]), int(row["p"] or 0))
+    n, p = counts
     if p == 0 or p == n:
         return n, p, None
     evaluator = BinaryClassificationEvaluator(
@@ -131,7 +135,7 @@ def cross_validate_many(head_targets, train: DataFrame, reg_params=(REG_PARAM,),
         model = fit_head(train.filter(F.col(fold_col) != k), target, reg, max_iter, tol)
         held = train.filter(F.col(fold_col) == k).select("features", target)
         scored = class_one_probability(model, held, "score")
-        n, _, auc = area_under_roc(scored, "score", target)
+        n, _, auc = area_under_roc(scored, "score", target, (held_n, held_p))
         return FoldResult(head, reg, k, n, auc)
 
     workers = parallelism or max(1, min(len(tasks), 8))

@@ -122,7 +122,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words: int
             "from_word": F.greatest(edge(F.col("block")) - F.col("start"), F.lit(0)),
             "to_word": F.least(F.when(F.col("block") == blocks - 1, size).otherwise(edge(F.col("block") + 1))
                                - F.col("start"), F.col("size"))}).where("from_word < to_word")
-    mixed = draw_blocks(sources, shard_blocks, seed).join(
+    # The draws come from a few rows, so Spark would take them for a small table and broadcast them.
+    mixed = draw_blocks(sources, shard_blocks, seed).hint("merge").join(
         pieces.select("doc_id", "source_no", "block", "from_word", "to_word"), ["source_no", "block"])
     return placed.select("doc_id", "source", "size", "source_size", "target"), mixed
 
@@ -149,7 +150,12 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     copies = cuts.groupBy("doc_id", "copy").agg(F.array_sort(F.collect_list("cut")).alias("_cuts"))
     words = F.regexp_extract_all("text", F.lit(rf"^\s*{WORD}[\x20\x09-\x0D]*|{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     taken = F.aggregate("_cuts", F.lit(0).cast("bigint"), lambda n, c: n + c["to_word"] - c["from_word"])
-    cut = F.array_join(F.flatten(F.transform("_cuts", lambda c: F.slice(
-        "_words", c["from_word"].cast("int") + 1, (c["to_word"] - c["from_word"]).cast("int")))), "")
-    rows = docs.join(copies, "doc_id").withColumn("_words", F.when(taken < count_words("text"), words))
-    return rows.withColumn("text", F.coalesce(cut, "text")).select(*docs.columns)
+
+    def cut(words):
+        return F.array_join(F.flatten(F.transform("_cuts", lambda c: F.slice(
+            words, c["from_word"].cast("int") + 1, (c["to_word"] - c["from_word"]).cast("int")))), "")
+
+    # As the one element of an array, a text's words are split once and not for each cut.
+    part = F.transform(F.array(words), cut)[0]
+    return docs.join(copies, "doc_id").withColumn(
+        "text", F.when(taken < count_words("text"), part).otherwise(F.col("text"))).select(*docs.columns)

@@ -41,8 +41,10 @@ def scoring_set(comments: DataFrame, columns=SCORING_COLUMNS) -> DataFrame:
 
 def scoring_frame(comments: DataFrame) -> DataFrame:
     """The scoring set with its story key, UTC day and term count."""
-    kept = text.with_terms(scoring_set(comments))
-    return kept.select(
+    crawls = text.with_terms(comments.select(*SCORING_COLUMNS)).select(
+        *(c for c in SCORING_COLUMNS if c != "body"), F.size("terms").alias("term_count"),
+        keys.is_scorable("body").alias("scorable"))
+    return latest_versions(crawls).filter("scorable").select(
         "id",
         keys.story_key("link_id").alias("story_id"),
         keys.utc_day("created_utc").alias("day"),
@@ -50,15 +52,14 @@ def scoring_frame(comments: DataFrame) -> DataFrame:
         F.col("score").alias("c_score"),
         "gilded",
         "author_flair_text",
-        F.size("terms").alias("term_count"),
+        "term_count",
     )
 
 
 def scoring_exclusions(comments: DataFrame) -> DataFrame:
     """Comment ids whose latest crawl is left out of scoring, with the first reason."""
-    latest = latest_comments(comments, ("id", "retrieved_on", "body"))
-    return (latest.select("id", keys.exclusion_reason("body").alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    reasons = comments.select("id", "retrieved_on", keys.exclusion_reason("body").alias("reason"))
+    return latest_versions(reasons).filter(F.col("reason").isNotNull()).select("id", "reason")
 
 
 def scoring_exclusion_counts(comments: DataFrame) -> DataFrame:
@@ -68,16 +69,15 @@ def scoring_exclusion_counts(comments: DataFrame) -> DataFrame:
     day or shifts the daily report. One aggregation by (day, reason) after the
     latest-crawl reduction; both are map-side combined.
     """
-    latest = latest_comments(comments, ("id", "retrieved_on", "body", "created_utc"))
-    reasons = latest.select(keys.utc_day("created_utc").alias("day"),
-                            keys.exclusion_reason("body").alias("reason"))
-    return (reasons.filter(F.col("reason").isNotNull())
+    reasons = comments.select("id", "retrieved_on", keys.utc_day("created_utc").alias("day"),
+                              keys.exclusion_reason("body").alias("reason"))
+    return (latest_versions(reasons).filter(F.col("reason").isNotNull())
             .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("comments")))
 
 
 def scoring_terms(comments: DataFrame) -> DataFrame:
-    """The scoring set with its term bag, ready for vectorizing."""
-    return text.with_terms(scoring_set(comments))
+    """Id and term bag of the scoring set, ready for vectorizing."""
+    return text.with_terms(scoring_set(comments, ("id", "retrieved_on", "body"))).select("id", "terms")
 
 
 def document_frequency(docs: DataFrame, terms_col: str = "terms", min_docs: int = 1) -> DataFrame:

@@ -192,6 +192,7 @@ class SentimentModel:
         spark = spark or SparkSession.getActiveSession()
         if _exists(spark, path) and not overwrite:
             raise FileExistsError(f"model folder exists: {path}")
+        _mark(spark, path, "being written")
         for name, part in (("vocabulary", self.vectorizer), ("positive", self.positive),
                            ("negative", self.negative)):
             writer = part.write()
@@ -203,12 +204,13 @@ class SentimentModel:
             os.path.join(path, "tuning"))
         summary = spark.createDataFrame([(json.dumps(self.summary),)], "summary STRING")
         summary.coalesce(1).write.mode(mode).text(os.path.join(path, "summary"))
-        spark.createDataFrame([("complete",)], "marker STRING").coalesce(1).write.mode(mode) \
-            .text(os.path.join(path, "_complete"))
+        _mark(spark, path, "complete")
 
     @classmethod
     def load(cls, path: str, spark: SparkSession | None = None) -> "SentimentModel":
         spark = spark or SparkSession.getActiveSession()
+        if not cls.is_complete(path, spark):
+            raise ValueError(f"no complete model in {path}")
         vectorizer = CountVectorizerModel.load(os.path.join(path, "vocabulary"))
         positive = LogisticRegressionModel.load(os.path.join(path, "positive"))
         negative = LogisticRegressionModel.load(os.path.join(path, "negative"))
@@ -218,8 +220,18 @@ class SentimentModel:
         return cls(vectorizer, positive, negative, summary, tuning)
 
     @staticmethod
-    def is_complete(path: str) -> bool:
-        return _exists(SparkSession.getActiveSession(), os.path.join(path, "_complete"))
+    def is_complete(path: str, spark: SparkSession | None = None) -> bool:
+        """Whether the last save into ``path`` ended."""
+        spark = spark or SparkSession.getActiveSession()
+        marker = os.path.join(path, "state")
+        if not _exists(spark, os.path.join(marker, "_SUCCESS")):
+            return False
+        return [r[0] for r in spark.read.text(marker).collect()] == ["complete"]
+
+
+def _mark(spark: SparkSession, path: str, state: str) -> None:
+    spark.createDataFrame([(state,)], "state STRING").coalesce(1).write.mode("overwrite").text(
+        os.path.join(path, "state"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -267,15 +279,12 @@ def coefficient_table(spark: SparkSession, model: SentimentModel, head: str) ->
     return spark.createDataFrame(rows, "term STRING, coefficient DOUBLE")
 
 
-def sized_for_training(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
-    """Repartition a training frame to about ``rows_per_partition`` rows per task.
+def sized_for_training(df: DataFrame) -> DataFrame:
+    """Spread a training frame evenly, one partition per core of the cluster.
 
-    Each optimizer iteration is one distributed aggregation; a small labelled
-    set spread over many tasks pays scheduling cost on every iteration, and a
-    large one needs enough tasks to use the cluster.
+    Each optimizer iteration is one distributed aggregation over it.
     """
-    parts = max(1, -(-rows // rows_per_partition))
-    return df.repartition(parts)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def persist(df: DataFrame) -> DataFrame:

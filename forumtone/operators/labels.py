@@ -50,11 +50,17 @@ def stance_targets(labelled: DataFrame, label_col: str = TARGET_LABEL_COLUMN) ->
                 .withColumn("neg_target", (F.col("stance") == -1).cast("int"))
 
 
+def _named_ids(comments: DataFrame, labels: DataFrame) -> DataFrame:
+    """Distinct comment ids that some label names, with or without spaces around."""
+    named = labels.select(F.explode(F.array("input_id", strip_spaces("input_id"))).alias("id"))
+    return comments.select("id").join(named, "id", "left_semi").distinct()
+
+
 def label_rejection_reason(comment_ids: DataFrame, labels: DataFrame,
                            label_col: str = TARGET_LABEL_COLUMN) -> DataFrame:
     """Every label row with ``reason``: NULL when usable, else the first failing check
     ('no_comment', 'null_code', 'unknown_code'), and ``stance`` when usable."""
-    ids = comment_ids.select(F.col("id").alias("input_id"), F.lit(True).alias("__known")).distinct()
+    ids = _named_ids(comment_ids, labels).select(F.col("id").alias("input_id"), F.lit(True).alias("__known"))
     joined = labels.join(ids, "input_id", "left")
     trimmed = strip_spaces(label_col)
     reason = (F.when(F.col("__known").isNull(), F.lit("no_comment"))
@@ -68,7 +74,7 @@ def label_rejection_reason(comment_ids: DataFrame, labels: DataFrame,
 def orphan_labels(labels: DataFrame, comments: DataFrame,
                   label_col: str = TARGET_LABEL_COLUMN) -> DataFrame:
     """Label rows matching no comment id, flagged when trimming would match."""
-    ids = comments.select("id").distinct()
+    ids = _named_ids(comments, labels)
     orphans = labels.join(ids, labels.input_id == ids.id, "left_anti")
     trimmed = orphans.withColumn("__trimmed", strip_spaces("input_id"))
     known = ids.select(F.col("id").alias("__trimmed"), F.lit(True).alias("trimmed_match"))

@@ -13,14 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Heavy buckets are shipped to every task when there are at most this many.
-MAX_BROADCAST_BUCKETS = 2_000_000
-
-# Default sketch width per row: 2**20 buckets. The sketch table holds at most
-# depth x width cells whatever the corpus size, and this width meets the error
-# bound while documents average up to width * error / e distinct terms (about
-# 190 at the default error); beyond that the sketch is rebuilt wider.
-DEFAULT_WIDTH = 1 << 20
+from forumtone.session import checkpoint_root
 
 
 def sketch_shape(n_docs: int, n_pairs: int, error: float, confidence: float) -> tuple[int, int]:
@@ -39,65 +32,45 @@ def _buckets(term, depth: int, width: int):
     return [F.pmod(F.xxhash64(F.lit(i), term), F.lit(width)) for i in range(depth)]
 
 
-def _sketch(per_doc: DataFrame, depth: int, width: int) -> DataFrame:
-    """Count-min cells (row, bucket, cnt) of the documents' distinct terms, in one
-    aggregation with map-side combining.
+def _sketch(terms: DataFrame, depth: int, width: int) -> DataFrame:
+    """Count-min cells (row, bucket, cnt), in one aggregation with map-side combining.
 
-    Each document also contributes one NULL term whose buckets are -1, so the
-    cell (0, -1) counts the documents. The cells come from a ``stack``
-    generator over plain hash columns, which stays in generated code.
+    The cells come from a ``stack`` generator over plain hash columns, which
+    stays in generated code.
     """
-    term = F.col("term")
-    occurrences = per_doc.select(
-        F.explode(F.concat("t", F.array(F.lit(None).cast("string")))).alias("term"))
-    hashed = occurrences.select(*[
-        F.when(term.isNull(), F.lit(-1).cast("bigint")).otherwise(b).alias(f"b{i}")
-        for i, b in enumerate(_buckets(term, depth, width))])
+    hashed = terms.select(*[b.alias(f"b{i}") for i, b in enumerate(_buckets(F.col("term"), depth, width))])
     pairs = ", ".join(f"{i}, b{i}" for i in range(depth))
-    cells = hashed.selectExpr(f"stack({depth}, {pairs}) AS (row, bucket)")
-    return cells.groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    return hashed.selectExpr(f"stack({depth}, {pairs}) AS (row, bucket)").groupBy("row", "bucket").agg(
+        F.count(F.lit(1)).alias("cnt"))
 
 
 def frequent_terms(docs: DataFrame, terms_col: str = "terms", support: float = 0.001,
-                   error: float = 0.0005, confidence: float = 0.99,
-                   width: int = DEFAULT_WIDTH) -> DataFrame:
+                   error: float = 0.0005, confidence: float = 0.99) -> DataFrame:
     """Terms whose estimated document frequency is at least ``support * N``.
 
     ``docs`` holds one row per document with an array of terms; a document
     counts once per term. Output: term, doc_freq (the estimate).
 
-    Two passes over the documents: one builds the sketch (and counts the
-    documents and term pairs), one looks up the terms whose every bucket is
-    heavy. Should the documents hold more distinct terms on average than the
-    width allows for the error bound, the sketch is rebuilt wider first.
+    One aggregate sizes the sketch, one pass fills it, and one looks the terms
+    up. A row of the sketch has at most (terms per document) / ``support``
+    buckets heavy enough to matter, whatever the number of documents, so these
+    are broadcast.
     """
     per_doc = docs.select(F.array_distinct(terms_col).alias("t")).filter(F.col("t").isNotNull())
-    depth, _ = sketch_shape(1, 1, error, confidence)
-    sketch = _sketch(per_doc, depth, width).persist()
-    totals = sketch.filter(F.col("row") == 0).agg(
-        F.sum(F.when(F.col("bucket") < 0, F.col("cnt"))).alias("docs"),
-        F.sum(F.when(F.col("bucket") >= 0, F.col("cnt"))).alias("pairs")).first()
-    n_docs, n_pairs = int(totals["docs"] or 0), int(totals["pairs"] or 0)
-    _, needed = sketch_shape(n_docs, n_pairs, error, confidence)
-    if needed > width:
-        sketch.unpersist()
-        width = needed
-        sketch = _sketch(per_doc, depth, width).persist()
-    threshold = support * n_docs
-
-    heavy = sketch.filter((F.col("bucket") >= 0) & (F.col("cnt") >= F.lit(threshold))).persist()
-    small = heavy.count() <= MAX_BROADCAST_BUCKETS
-    sketch.unpersist()
-
-    # A term is kept only if every one of its buckets is heavy; each join is a
-    # lookup of the term's bucket count, and a miss removes the occurrence.
-    occurrences = per_doc.select(F.explode("t").alias("term"))
-    occurrences = occurrences.select(
-        "term", *[b.alias(f"b{i}") for i, b in enumerate(_buckets(F.col("term"), depth, width))])
+    totals = per_doc.agg(F.count(F.lit(1)).alias("docs"), F.sum(F.size("t")).alias("pairs")).first()
+    depth, width = sketch_shape(totals["docs"], totals["pairs"] or 0, error, confidence)
+    terms = per_doc.select(F.explode("t").alias("term"))
+    heavy = _sketch(terms, depth, width).filter(F.col("cnt") >= F.lit(support * totals["docs"]))
+    checkpoint_root(docs.sparkSession)
+    heavy = heavy.checkpoint()
+
+    # The first row leaves few terms; only these meet the other rows.
+    found = terms
     for i in range(depth):
-        lookup = heavy.filter(F.col("row") == i).select(
-            F.col("bucket").alias(f"b{i}"), F.col("cnt").alias(f"c{i}"))
-        occurrences = occurrences.join(F.broadcast(lookup) if small else lookup, f"b{i}")
-    estimate = F.least(*[F.col(f"c{i}") for i in range(depth)]) if depth > 1 else F.col("c0")
-    return (occurrences.select("term", estimate.alias("doc_freq"))
-            .groupBy("term").agg(F.max("doc_freq").alias("doc_freq")))
+        bucket = _buckets(F.col("term"), depth, width)[i]
+        cells = heavy.filter(F.col("row") == i).select(F.col("bucket").alias("b"), F.col("cnt").alias(f"c{i}"))
+        found = found.withColumn("b", bucket).join(F.broadcast(cells), "b").drop("b")
+        if i == 0:
+            found = found.groupBy("term").agg(F.first("c0").alias("c0"))
+    counts = [F.col(f"c{i}") for i in range(depth)]
+    return found.select("term", (F.least(*counts) if depth > 1 else counts[0]).alias("doc_freq"))

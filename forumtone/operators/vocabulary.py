@@ -36,11 +36,11 @@ def vectorizer(vocabulary: DataFrame, input_col: str = "terms",
 
 def term_presence(docs: DataFrame, vocabulary: DataFrame, key: str,
                   terms_col: str = "terms") -> DataFrame:
-    """Distinct (key, term) pairs of vocabulary terms present in each row.
+    """(key, term) pairs of the vocabulary terms present in each row.
 
-    The vocabulary side is broadcast: its row count is capped by
+    Pairs are distinct if ``key`` is. The vocabulary side is broadcast: its row count is capped by
     ``fit_vocabulary``.
     """
     exploded = docs.select(key, F.explode(F.array_distinct(terms_col)).alias("term"))
     vocab = F.broadcast(vocabulary.select("term"))
-    return exploded.join(vocab, "term", "left_semi").select(key, "term").distinct()
+    return exploded.join(vocab, "term", "left_semi").select(key, "term")

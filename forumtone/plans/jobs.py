@@ -19,9 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumtone import config
 from forumtone.config import DEFAULT_SEED, NUM_FOLDS, REG_PARAM, TARGET_LABEL_COLUMN
 from forumtone.functions import keys, text
 from forumtone.operators import corpus, heads, labels, reports, splits, vocabulary
+from forumtone.operators.versions import latest_versions
 from forumtone.sources import report_csv
 from forumtone.sources.tables import Inputs, input_fingerprint, read_table
 from forumtone.session import work_folder
@@ -69,7 +71,7 @@ def train_heads(spark: SparkSession, inputs: Inputs, seed: int = DEFAULT_SEED,
         F.sum(F.when(F.col("half") == "train", F.col("pos_target"))).alias("train_pos"),
         F.sum(F.when(F.col("half") == "train", F.col("neg_target"))).alias("train_neg"),
     ).first()
-    features = heads.persist(heads.sized_for_training(vec.transform(data), int(counts["labelled"])))
+    features = heads.persist(heads.sized_for_training(vec.transform(data)))
     features.count()
     data.unpersist()
     train = features.filter(F.col("half") == "train")
@@ -101,30 +103,36 @@ def train_heads(spark: SparkSession, inputs: Inputs, seed: int = DEFAULT_SEED,
 
 
 def model_folder(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
-                 reg_params=(REG_PARAM,), vocabulary_from: str = "all") -> str:
+                 reg_params=(REG_PARAM,), vocabulary_from: str = "all",
+                 label_col: str = TARGET_LABEL_COLUMN) -> str:
     """Stable folder of the model trained from ``base_dir`` with these settings.
 
-    The key holds a fingerprint of the comment and label files, so a model is
-    reused only for unchanged inputs.
+    The key holds a fingerprint of the comment and label files and every
+    setting of training and decisions, so a model and its scores are reused
+    only while all of them stay the same.
     """
     inputs = input_fingerprint(spark, base_dir, ("forum_comments", "stance_labels"))
-    key = f"{os.path.abspath(base_dir)}|{inputs}|{seed}|{tuple(reg_params)}|{vocabulary_from}"
+    settings = (seed, tuple(reg_params), vocabulary_from, label_col, config.NUM_FOLDS, config.MIN_DOC_FREQ,
+                config.MAX_VOCABULARY, config.MAX_ITER, config.TOLERANCE, config.POSITIVE_THRESHOLD,
+                config.NEGATIVE_THRESHOLD)
+    key = f"{base_dir}|{inputs}|{settings}"
     return work_folder(spark, "models", hashlib.sha1(key.encode()).hexdigest()[:16])
 
 
 def trained_model(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
-                  reg_params=(REG_PARAM,), vocabulary_from: str = "all") -> heads.SentimentModel:
+                  reg_params=(REG_PARAM,), vocabulary_from: str = "all",
+                  label_col: str = TARGET_LABEL_COLUMN) -> heads.SentimentModel:
     """Load the saved model of these inputs and settings, training it first if needed.
 
     Training is seeded and repeatable, so a saved model equals a fresh one;
     each attempt saves into a new sub-folder and is used only once complete.
     """
-    root = model_folder(spark, base_dir, seed, reg_params, vocabulary_from)
+    root = model_folder(spark, base_dir, seed, reg_params, vocabulary_from, label_col)
     for path in _subfolders(spark, root):
         if heads.SentimentModel.is_complete(path):
             return heads.SentimentModel.load(path)
     run = train_heads(spark, Inputs.load(spark, base_dir), seed, reg_params,
-                      vocabulary_from=vocabulary_from)
+                      vocabulary_from=vocabulary_from, label_col=label_col)
     run.model.save(os.path.join(root, uuid.uuid4().hex[:12]))
     return run.model
 
@@ -165,19 +173,19 @@ def training_summary(spark: SparkSession, model: heads.SentimentModel) -> DataFr
 
 
 def train(spark: SparkSession, base_dir: str, model_path: str, seed: int = DEFAULT_SEED,
-          overwrite: bool = False) -> DataFrame:
-    """Train and save the vocabulary and both heads; return the training summary."""
-    run = train_heads(spark, Inputs.load(spark, base_dir), seed)
+          overwrite: bool = False, label_col: str = TARGET_LABEL_COLUMN) -> DataFrame:
+    """Train and save the vocabulary and both heads of one label column; return the training summary."""
+    run = train_heads(spark, Inputs.load(spark, base_dir), seed, label_col=label_col)
     run.model.save(model_path, overwrite=overwrite)
-    remember_model(spark, base_dir, run.model, seed)
+    remember_model(spark, base_dir, run.model, seed, label_col)
     return training_summary(spark, run.model)
 
 
 def remember_model(spark: SparkSession, base_dir: str, model: heads.SentimentModel,
-                   seed: int = DEFAULT_SEED) -> None:
+                   seed: int = DEFAULT_SEED, label_col: str = TARGET_LABEL_COLUMN) -> None:
     """Keep a model trained with the default settings as the stored model of
     these inputs, so later queries load it instead of training again."""
-    root = model_folder(spark, base_dir, seed)
+    root = model_folder(spark, base_dir, seed, label_col=label_col)
     if not any(heads.SentimentModel.is_complete(p) for p in _subfolders(spark, root)):
         model.save(os.path.join(root, uuid.uuid4().hex[:12]))
 
@@ -185,16 +193,26 @@ def remember_model(spark: SparkSession, base_dir: str, model: heads.SentimentMod
 # ----------------------------------------------------------------- scoring
 
 
-def probabilities(comments: DataFrame, model: heads.SentimentModel) -> DataFrame:
-    """Scoring set with story key, both class-1 probabilities and decisions."""
-    terms = corpus.scoring_terms(comments)
-    scored = heads.decisions(heads.score_probabilities(terms, model))
-    return scored
+def probabilities(comments: DataFrame, model: heads.SentimentModel,
+                  pos_threshold: float = config.POSITIVE_THRESHOLD,
+                  neg_threshold: float = config.NEGATIVE_THRESHOLD) -> DataFrame:
+    """Both class-1 probabilities and decisions for the latest crawl of each comment to score.
+
+    Every crawl is scored where it is read, and the latest is picked among the
+    narrow results: no text crosses the network, at the cost of scoring the
+    few repeated crawls.
+    """
+    crawls = text.with_terms(comments.select(*corpus.SCORING_COLUMNS))
+    scored = heads.score_probabilities(crawls, model).withColumn("scorable", keys.is_scorable("body"))
+    latest = latest_versions(scored.drop("body", "terms")).filter("scorable").drop("scorable")
+    return heads.decisions(latest, pos_threshold, neg_threshold)
 
 
-def scored_comments(comments: DataFrame, model: heads.SentimentModel) -> DataFrame:
+def scored_comments(comments: DataFrame, model: heads.SentimentModel,
+                    pos_threshold: float = config.POSITIVE_THRESHOLD,
+                    neg_threshold: float = config.NEGATIVE_THRESHOLD) -> DataFrame:
     """The scored table: one row per scored comment id, without text."""
-    return probabilities(comments, model).select(
+    return probabilities(comments, model, pos_threshold, neg_threshold).select(
         "id",
         keys.story_key("link_id").alias("link_id"),
         "created_utc",
@@ -207,12 +225,13 @@ def scored_comments(comments: DataFrame, model: heads.SentimentModel) -> DataFra
 
 
 def score(spark: SparkSession, base_dir: str, model_path: str, scored_path: str,
-          overwrite: bool = False) -> DataFrame:
+          overwrite: bool = False, pos_threshold: float = config.POSITIVE_THRESHOLD,
+          neg_threshold: float = config.NEGATIVE_THRESHOLD) -> DataFrame:
     """Score the corpus with a saved model and write the scored table as Parquet."""
     model = heads.SentimentModel.load(model_path)
     comments = Inputs.load(spark, base_dir).comments
     mode = "overwrite" if overwrite else "errorifexists"
-    scored_comments(comments, model).write.mode(mode).parquet(scored_path)
+    scored_comments(comments, model, pos_threshold, neg_threshold).write.mode(mode).parquet(scored_path)
     return spark.read.parquet(scored_path)
 
 

@@ -161,7 +161,7 @@ def labelled_feature_presence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (input_id, vocabulary term) pairs of the labelled comments."""
     data = jobs.labelled_terms(_inputs(spark, base_dir)).persist()
     vocab = vocabulary.fit_vocabulary(data)
-    return vocabulary.term_presence(data, vocab, "input_id")
+    return vocabulary.term_presence(data.dropDuplicates(["input_id"]), vocab, "input_id")
 
 
 def corpus_feature_presence(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumtone.operators import corpus
-from forumtone.operators.partitioning import spread_for_cpu
 from forumtone.sources.tables import read_table
 
 # DuckDB statement of the tokenizer. DuckDB's lower() maps dotted capital I to
@@ -59,13 +58,11 @@ COMMENT_TERM_BAGS_SQL = "WITH " + terms_cte() + "\nSELECT id, retrieved_on, term
 
 def comment_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered token sequence of every comment row."""
-    comments = spread_for_cpu(read_table(spark, base_dir, "forum_comments")
-                              .select("id", "retrieved_on", "body"))
+    comments = read_table(spark, base_dir, "forum_comments").select("id", "retrieved_on", "body")
     return corpus.comment_tokens(comments)
 
 
 def comment_term_bags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unigrams, bigrams and trigrams of every comment row, never across a clause mark."""
-    comments = spread_for_cpu(read_table(spark, base_dir, "forum_comments")
-                              .select("id", "retrieved_on", "body"))
+    comments = read_table(spark, base_dir, "forum_comments").select("id", "retrieved_on", "body")
     return corpus.comment_term_bags(comments)

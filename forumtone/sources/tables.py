@@ -26,8 +26,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str, names) -> str:
-    """A digest of the files behind the named tables: paths, sizes and
-    modification times, listed through the cluster file system (no data read).
+    """A digest of the named tables' files: their number, total size and the
+    table's modification time, from two file system calls each (no data read).
 
     Results stored for one fingerprint are reused only while the inputs stay
     the same; a rewritten table gives a new fingerprint.
@@ -41,10 +41,9 @@ def input_fingerprint(spark: SparkSession, base_dir: str, names) -> str:
         if not fs.exists(root):
             entries.append(f"{name}:missing")
             continue
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        total = fs.getContentSummary(root)
+        changed = fs.getFileStatus(root).getModificationTime()
+        entries.append(f"{root.toString()}|{total.getFileCount()}|{total.getLength()}|{changed}")
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 

@@ -5,13 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-import pytest
-
 from forumtone.operators import sketches
 
 
-@pytest.mark.parametrize("width", [sketches.DEFAULT_WIDTH, 4])
-def test_frequent_terms_bound(spark, width):
+def test_frequent_terms_bound(spark):
     rng = random.Random(7)
     vocab = [f"w{i}" for i in range(400)]
     docs = []
@@ -25,7 +22,7 @@ def test_frequent_terms_bound(spark, width):
     n = sum(1 for _, ts in docs if ts is not None)
     support, error = 0.01, 0.005
     got = {r.term: r.doc_freq for r in
-           sketches.frequent_terms(df, support=support, error=error, width=width).collect()}
+           sketches.frequent_terms(df, support=support, error=error).collect()}
     assert got["everywhere"] == n
     for term, est in got.items():
         assert truth[term] <= est <= truth[term] + error * n

@@ -54,7 +54,8 @@ def comment_key(name: str) -> Column:
     raise ValueError(f"not a comment-side report: {name}")
 
 
-def _sums(df: DataFrame, group_cols: list) -> DataFrame:
+def sums(df: DataFrame, group_cols: list) -> DataFrame:
+    """Positive, negative and all comments of each group."""
     return df.groupBy(*group_cols).agg(
         F.sum("pos").cast("long").alias("sum_pos"),
         F.sum("neg").cast("long").alias("sum_neg"),
@@ -62,13 +63,20 @@ def _sums(df: DataFrame, group_cols: list) -> DataFrame:
     )
 
 
-def _shares(df: DataFrame, key_name: str) -> DataFrame:
+def shares(df: DataFrame, key_name: str) -> DataFrame:
+    """Roll ``sums`` up to positive and negative shares by one key."""
     return df.groupBy(key_name).agg(
         (F.sum("sum_pos") / F.sum("n")).alias("pos_percentage"),
         (F.sum("sum_neg") / F.sum("n")).alias("neg_percentage"),
     )
 
 
+def story_sums(scored: DataFrame, stories: DataFrame, *group: str) -> DataFrame:
+    """Sums by story, and by further comment columns, of the comments that have a story."""
+    partial = sums(scored, ["link_id", *group])
+    return partial.join(stories, partial.link_id == stories.story_id, "inner").drop("link_id")
+
+
 def share_report(scored: DataFrame, stories: DataFrame, report: str) -> DataFrame:
     """One share report over scored comments joined to latest stories.
 
@@ -80,18 +88,18 @@ def share_report(scored: DataFrame, stories: DataFrame, report: str) -> DataFram
         rows = scored.select("link_id", comment_key(report).alias(key_name), "pos", "neg")
         if report == "state":
             rows = rows.filter(F.col(key_name).isNotNull())
-        partial = _sums(rows, ["link_id", key_name])
+        partial = sums(rows, ["link_id", key_name])
         # Inner join on the unique story id rather than a semi-join: the
         # optimizer would push a semi-join below the pre-aggregation and
         # shuffle raw comments by story, a hot thread landing in one task.
         joined = partial.join(stories.select("story_id"),
                               partial.link_id == stories.story_id, "inner")
     else:
-        partial = _sums(scored.select("link_id", "pos", "neg"), ["link_id"])
+        partial = sums(scored.select("link_id", "pos", "neg"), ["link_id"])
         story_col = "title" if report == "title" else "s_score"
         joined = partial.join(stories.select("story_id", F.col(story_col).alias(key_name)),
                               partial.link_id == F.col("story_id"), "inner")
-    return _shares(joined, key_name)
+    return shares(joined, key_name)
 
 
 def report_suite(scored: DataFrame, stories: DataFrame) -> DataFrame:
@@ -101,7 +109,7 @@ def report_suite(scored: DataFrame, stories: DataFrame) -> DataFrame:
     the stories, then grouping sets compute the six roll-ups in one pass.
     """
     state = comment_key("state")
-    partial = _sums(
+    partial = sums(
         scored.select("link_id", keys.utc_day("created_utc").alias("day"), state.alias("state"),
                       F.col("c_score").alias("comment_score"), "gilded", "pos", "neg"),
         ["link_id", "day", "state", "comment_score", "gilded"])

@@ -146,16 +146,17 @@ def _subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory())
 
 
-def stored_scores(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The scored table of ``base_dir`` under the default model, written once.
+def stored_scores(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
+                  label_col: str = TARGET_LABEL_COLUMN) -> DataFrame:
+    """The scored table of ``base_dir`` under the model of one label column, written once.
 
     Reports read this table instead of re-scoring: the corpus is tokenized and
     scored once per input and model, like the score stage of a scheduled job.
     The folder is keyed by the model folder (itself keyed by the input
     fingerprint), and a version is used only once its write has completed.
     """
-    model = trained_model(spark, base_dir, seed)
-    root = os.path.join(model_folder(spark, base_dir, seed), "scored")
+    model = trained_model(spark, base_dir, seed, label_col=label_col)
+    root = os.path.join(model_folder(spark, base_dir, seed, label_col=label_col), "scored")
     for path in _subfolders(spark, root):
         if heads.path_exists(spark, os.path.join(path, "_SUCCESS")):
             return spark.read.parquet(path)

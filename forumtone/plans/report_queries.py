@@ -21,15 +21,6 @@ from forumtone.session import fresh_work_folder
 from forumtone.sources import report_csv
 from forumtone.sources.tables import read_table
 
-REPORT_TYPES = {
-    "title": T.StringType(),
-    "day": T.DateType(),
-    "state": T.StringType(),
-    "comment_score": T.LongType(),
-    "submission_score": T.LongType(),
-    "gilded": T.LongType(),
-}
-
 
 def scored_and_stories(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored scored table of these inputs and the latest stories."""
@@ -43,7 +34,7 @@ def share_report(spark: SparkSession, base_dir: str, report: str) -> DataFrame:
     return reports.share_report(scored, stories, report)
 
 
-def _written(spark: SparkSession, report: DataFrame, name: str, sort_by=None) -> DataFrame:
+def written(spark: SparkSession, report: DataFrame, name: str, sort_by=None) -> DataFrame:
     """Keep a report (aggregated, small) in memory, write it as a single-file CSV
     folder under the checkpoint root, and return it."""
     kept = report.persist()
@@ -54,18 +45,18 @@ def _written(spark: SparkSession, report: DataFrame, name: str, sort_by=None) ->
 
 def shares_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive and negative share of comments per story title."""
-    return _written(spark, share_report(spark, base_dir, "title"), "title")
+    return written(spark, share_report(spark, base_dir, "title"), "title")
 
 
 def shares_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive and negative share of comments per UTC calendar day, ascending."""
-    report = _written(spark, share_report(spark, base_dir, "day"), "day", sort_by=("day",))
+    report = written(spark, share_report(spark, base_dir, "day"), "day", sort_by=("day",))
     return report.orderBy("day")
 
 
 def shares_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive and negative share of comments per US state named in the flair."""
-    return _written(spark, share_report(spark, base_dir, "state"), "state")
+    return written(spark, share_report(spark, base_dir, "state"), "state")
 
 
 def shares_by_comment_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,15 +97,20 @@ def title_report_preview(spark: SparkSession, base_dir: str, rows: int = 20) ->
     return share_report(spark, base_dir, "title").orderBy("title").limit(rows)
 
 
+def _written_suite(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
+    """The six reports as one long table, and the folder with their CSV folders."""
+    folder = os.path.join(fresh_work_folder(spark, "report-suite"), "reports")
+    suite = jobs.write_reports(jobs.stored_scores(spark, base_dir),
+                               read_table(spark, base_dir, "forum_submissions"), folder)
+    return suite, folder
+
+
 def sentiment_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the six reports of the stored scored table as CSV folders.
 
     Returns the long table: report, key as text, shares.
     """
-    folder = fresh_work_folder(spark, "report-suite")
-    return jobs.write_reports(jobs.stored_scores(spark, base_dir),
-                              read_table(spark, base_dir, "forum_submissions"),
-                              os.path.join(folder, "reports"))
+    return _written_suite(spark, base_dir)[0]
 
 
 def sentiment_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,11 +120,10 @@ def sentiment_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_trend_excluding_days(spark: SparkSession, base_dir: str,
                                excluded_days=()) -> DataFrame:
-    """Read the stored day report back for charting, type its days, drop listed days."""
-    report = reports.share_report(*scored_and_stories(spark, base_dir), "day")
-    path = os.path.join(fresh_work_folder(spark, "daily-trend"), "day")
-    report_csv.write_single_csv(report, path, sort_by=("day",))
-    return trend_from_csv(spark, path, excluded_days)
+    """Read the suite's day report back for charting, type its days, drop listed days."""
+    suite, folder = _written_suite(spark, base_dir)
+    suite.unpersist()
+    return trend_from_csv(spark, os.path.join(folder, "day"), excluded_days)
 
 
 def trend_from_csv(spark: SparkSession, path: str, excluded_days=()) -> DataFrame:

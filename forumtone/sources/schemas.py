@@ -67,6 +67,8 @@ SCORED = T.StructType([
 SCHEMAS = {
     "forum_comments": COMMENTS,
     "forum_submissions": SUBMISSIONS,
+    "board_comments": COMMENTS,
+    "board_submissions": SUBMISSIONS,
     "stance_labels": LABELS,
     "map_shapes": MAP_SHAPES,
 }

@@ -1,17 +1,15 @@
 """Upserts of later crawls into stored tables, and incremental report refresh.
 
-Stored tables are versioned Parquet snapshots: each merge writes a complete
-new version next to the old ones and the newest complete version is current.
-A failed merge leaves the previous version untouched, and rerunning a merge
-with the same batch produces the same rows.
+Stored tables are logs: every batch of crawls is appended in a folder of its
+own, and readers take the latest crawl of each id. A merge thus writes only
+its own rows. Writing a batch again replaces it, so a replayed or repeated
+batch changes nothing. Compaction copies a long log into a new, short one.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,153 +18,122 @@ from forumtone.functions import keys, text
 from forumtone.operators import corpus, heads
 from forumtone.operators.versions import latest_versions
 
+BATCH = "batch"
+
+
+class BatchLog:
+    """Rows appended batch by batch under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root, schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch in place of what it held before."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(
+            os.path.join(self.root, f"{BATCH}={batch_id}"))
+
+    def rows(self, condition: str = "true") -> DataFrame:
+        """All rows of the batches that meet a condition on ``batch``; only their folders are read."""
+        if not heads.path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        return self.spark.read.schema(stored).parquet(self.root).filter(condition).drop(BATCH)
+
+    def latest(self, condition: str = "true") -> DataFrame:
+        """The latest crawl of each id."""
+        return latest_versions(self.rows(condition))
+
+    def compact(self, target: str, before: int) -> "BatchLog":
+        """Copy the log to a new folder, the batches below ``before`` reduced to their latest crawls.
+
+        Keep the last batch out of it while a stream may still replay it.
+        """
+        short = BatchLog(self.spark, target, self.schema)
+        short.write(self.latest(f"{BATCH} < {before}"), -1)
+        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        self.spark.read.schema(stored).parquet(self.root).filter(F.col(BATCH) >= before).write.mode(
+            "append").partitionBy(BATCH).parquet(target)
+        return short
+
+
+SCORED_COLUMNS = ["id", "link_id", "created_utc", "author_flair_text", "c_score", "gilded", "pos", "neg"]
+
+# A scored crawl. Crawls that fail the scoring filter are kept as unscored rows,
+# so that an older crawl arriving later cannot bring the comment back.
+SCORED_CRAWLS = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("retrieved_on", T.LongType()),
+    T.StructField("scored", T.BooleanType()),
+    T.StructField("link_id", T.StringType()),
+    T.StructField("created_utc", T.LongType()),
+    T.StructField("author_flair_text", T.StringType()),
+    T.StructField("c_score", T.LongType()),
+    T.StructField("gilded", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("neg", T.IntegerType()),
+])
 
-class SnapshotTable:
-    """A table stored as numbered Parquet versions under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                        status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current_path(self) -> str | None:
-        versions = self.versions()
-        return os.path.join(self.root, f"v={versions[-1]:06d}") if versions else None
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            raise FileNotFoundError(f"no complete version under {self.root}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-
-    def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back."""
-        versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        path = os.path.join(self.root, f"v={nxt:06d}")
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-
-def upsert_latest(stored: DataFrame, batch: DataFrame, key: str = "id",
-                  order: str = "retrieved_on") -> DataFrame:
-    """Merge a batch into a table holding one row per key: the newer crawl wins.
-
-    The batch is reduced to its latest row per key, then one full outer join
-    by key decides per key: a strictly newer incoming row replaces the stored
-    one, a new key is inserted, and stored rows are never deleted.
-    """
-    incoming = latest_versions(batch.select(*stored.columns), key, order)
-    s, i = stored.alias("s"), incoming.alias("i")
-    joined = s.join(i, F.col(f"s.{key}") == F.col(f"i.{key}"), "full_outer")
-    take_new = F.col(f"i.{order}").isNotNull() & (
-        F.col(f"s.{order}").isNull() | (F.col(f"i.{order}") > F.col(f"s.{order}")))
-    return joined.select(*[F.when(take_new, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-                           for c in stored.columns])
-
+# What a batch adds to the sums of a day, or takes away.
+DAY_CHANGES = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("sum_pos", T.LongType()),
+    T.StructField("sum_neg", T.LongType()),
+])
 
-# Stored state of the scored table: every comment id's latest crawl time, whether
-# that crawl is scored, and the scored columns. Ids whose latest crawl fails the
-# scoring filter are kept as unscored rows, so that an older crawl arriving
-# later cannot bring them back.
-SCORED_COLUMNS = ["id", "link_id", "created_utc", "author_flair_text", "c_score", "gilded",
-                  "pos", "neg"]
-STATE_COLUMNS = ["id", "retrieved_on", "scored"] + SCORED_COLUMNS[1:]
 
+def score_crawls(crawls: DataFrame, model: heads.SentimentModel) -> DataFrame:
+    """Rows of ``SCORED_CRAWLS``: the scores of usable crawls, NULLs for others."""
+    scored = heads.decisions(heads.score_probabilities(text.with_terms(crawls), model)).withColumns({
+        "scored": F.coalesce(keys.is_scorable("body"), F.lit(False)),
+        "link_id": keys.story_key("link_id"), "c_score": F.col("score")})
+    return scored.select("id", "retrieved_on", "scored", *(
+        F.when(F.col("scored"), F.col(name)).alias(name) for name in SCORED_COLUMNS[1:]))
 
-def score_crawls(latest: DataFrame, model: heads.SentimentModel) -> DataFrame:
-    """State rows of latest crawls: scored when usable, unscored otherwise.
 
-    Only usable rows are tokenized and scored.
-    """
-    usable = latest.filter(keys.is_scorable("body"))
-    scored = heads.decisions(heads.score_probabilities(
-        text.with_terms(usable), model))
-    scored_rows = scored.select(
-        "id", "retrieved_on", F.lit(True).alias("scored"),
-        keys.story_key("link_id").alias("link_id"), "created_utc", "author_flair_text",
-        F.col("score").alias("c_score"), "gilded", "pos", "neg")
-    unscored = latest.filter(~F.coalesce(keys.is_scorable("body"), F.lit(False))).select(
-        "id", "retrieved_on", F.lit(False).alias("scored"),
-        F.lit(None).cast("string").alias("link_id"), F.lit(None).cast("long").alias("created_utc"),
-        F.lit(None).cast("string").alias("author_flair_text"), F.lit(None).cast("long").alias("c_score"),
-        F.lit(None).cast("long").alias("gilded"), F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("int").alias("neg"))
-    return scored_rows.unionByName(unscored)
-
-
-def initial_scored_state(comments: DataFrame, model: heads.SentimentModel) -> DataFrame:
-    """Scored state built from scratch over one batch of comment crawls."""
-    return score_crawls(corpus.latest_comments(comments), model)
-
-
-def merge_scored_state(state: DataFrame, batch: DataFrame,
-                       model: heads.SentimentModel) -> "ScoredMerge":
-    """Merge a batch of crawls into the scored state by comment id.
-
-    Only crawls strictly newer than the stored row (or of new ids) are scored.
-    Returns a ``ScoredMerge``: the new state and the changes, which hold, per
-    touched id, the ``old_day`` and ``new_day`` of its scored versions (NULL
-    when unscored). The freshly scored rows (no text, one per changed id) are
-    persisted so that writing the new state and listing the changes score
-    them once.
-    """
-    latest = corpus.latest_comments(batch)
-    known = state.select("id", F.col("retrieved_on").alias("__stored_on"))
-    newer = (latest.join(known, "id", "left")
-             .filter(F.col("__stored_on").isNull() | (F.col("retrieved_on") > F.col("__stored_on")))
-             .drop("__stored_on"))
-    fresh = score_crawls(newer, model).persist(StorageLevel.MEMORY_AND_DISK)
-    new_state = upsert_latest(state, fresh)
-    old = state.select("id", F.when(F.col("scored"), keys.utc_day("created_utc")).alias("old_day"))
-    new = fresh.select("id", F.when(F.col("scored"), keys.utc_day("created_utc")).alias("new_day"))
-    changes = new.join(old, "id", "left")
-    return ScoredMerge(new_state, changes, fresh)
+def scored_view(crawls: DataFrame) -> DataFrame:
+    """The scored table: scored rows without bookkeeping columns."""
+    return crawls.filter("scored").select(*SCORED_COLUMNS)
 
 
-@dataclass
-class ScoredMerge:
-    """Result of ``merge_scored_state``: the new state, the changes, and the
-    persisted scored rows both are built from (free them with ``release``)."""
+class ScoredComments:
+    """The scored table and the daily report, kept current from arriving crawls."""
 
-    state: DataFrame
-    changes: DataFrame
-    scored: DataFrame
+    def __init__(self, spark: SparkSession, model: heads.SentimentModel, stories: DataFrame, root: str):
+        self.spark, self.model, self.stories = spark, model, stories
+        self.crawls = BatchLog(spark, os.path.join(root, "crawls"), SCORED_CRAWLS)
+        self.changes = BatchLog(spark, os.path.join(root, "changes"), DAY_CHANGES)
+        self.report_path = os.path.join(root, "daily")
 
-    def release(self) -> None:
-        self.scored.unpersist()
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Score the crawls of a batch that are newer than the stored ones, and refresh the days they touch."""
+        ids = batch.select("id").distinct()
+        stored = latest_versions(self.crawls.rows(f"{BATCH} < {batch_id}").join(ids, "id", "left_semi"))
+        known = stored.select("id", F.col("retrieved_on").alias("known_on"))
+        newer = corpus.latest_comments(batch).join(known, "id", "left").filter(
+            "known_on IS NULL OR retrieved_on > known_on")
+        self.crawls.write(score_crawls(newer, self.model), batch_id)
 
+        fresh = self.crawls.rows(f"{BATCH} = {batch_id}")
+        replaced = stored.join(fresh.select("id"), "id", "left_semi")
+        sums = daily_sums(scored_view(fresh), self.stories).select(*DAY_CHANGES.names).unionByName(
+            daily_sums(scored_view(replaced), self.stories).select(
+                "day", *(-F.col(c) for c in DAY_CHANGES.names[1:])).toDF(*DAY_CHANGES.names))
+        self.changes.write(sums, batch_id)
 
-def scored_view(state: DataFrame) -> DataFrame:
-    """The scored table: scored rows of the state, without bookkeeping columns."""
-    return state.filter(F.col("scored")).select(*SCORED_COLUMNS)
+        days = self.changes.rows(f"{BATCH} = {batch_id}").select("day").distinct()
+        # The sums of a day come from all batches up to this one, however often it is merged.
+        totals = self.changes.rows(f"{BATCH} <= {batch_id}").join(days, "day", "left_semi").groupBy("day").agg(
+            *(F.sum(c).alias(c) for c in DAY_CHANGES.names[1:]))
+        write_daily_report(totals.withColumns({
+            "pos_percentage": F.try_divide("sum_pos", "n"), "neg_percentage": F.try_divide("sum_neg", "n")}),
+            self.report_path)
 
+    def scored_table(self) -> DataFrame:
+        return scored_view(self.crawls.latest())
 
-def touched_days(changes: DataFrame) -> DataFrame:
-    """Distinct days holding an old or new version of a changed comment."""
-    days = changes.select(F.col("old_day").alias("day")).unionByName(
-        changes.select(F.col("new_day").alias("day")))
-    return days.filter(F.col("day").isNotNull()).distinct()
+    def daily_report(self) -> DataFrame:
+        return read_daily_report(self.spark, self.report_path)
 
 
 DAILY_SCHEMA = T.StructType([
@@ -199,21 +166,13 @@ def daily_sums(scored: DataFrame, stories: DataFrame) -> DataFrame:
         (F.sum("sum_neg") / F.sum("n")).alias("neg_percentage"))
 
 
-def write_daily_report(daily: DataFrame, path: str, only_days: DataFrame | None = None) -> None:
-    """Write the day-partitioned daily report; with ``only_days``, overwrite just those days.
+def write_daily_report(daily: DataFrame, path: str) -> None:
+    """Write days into the report stored by day; days that aren't among them stay as they are.
 
-    A listed day that no longer has comments gets a row with ``n = 0``, which
-    ``read_daily_report`` leaves out, so removing a day needs no delete.
+    A day left without comments has ``n = 0``, which ``read_daily_report``
+    leaves out, so removing a day needs no delete.
     """
-    out = daily
-    if only_days is not None:
-        restricted = daily.join(only_days, "day", "left_semi")
-        empty = only_days.join(daily.select("day"), "day", "left_anti").select(
-            F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("sum_pos"),
-            F.lit(0).cast("long").alias("sum_neg"), F.lit(None).cast("double").alias("pos_percentage"),
-            F.lit(None).cast("double").alias("neg_percentage"), "day")
-        out = restricted.select(*DAILY_SCHEMA.fieldNames()).unionByName(empty)
-    (out.select(*DAILY_SCHEMA.fieldNames()).write.mode("overwrite")
+    (daily.select(*DAILY_SCHEMA.fieldNames()).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 

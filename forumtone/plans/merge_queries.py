@@ -6,17 +6,15 @@ cut-over time; both come straight from the comment table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.config import SECOND_BATCH_START
-from forumtone.functions import keys
 from forumtone.operators import merge, reports
 from forumtone.operators.versions import latest_versions
 from forumtone.plans import jobs
 from forumtone.session import fresh_work_folder
+from forumtone.sources import schemas
 from forumtone.sources.tables import read_table
 
 
@@ -28,44 +26,30 @@ def crawl_batches(spark: SparkSession, base_dir: str, cut: int = SECOND_BATCH_ST
 
 
 def merge_comment_recrawls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store batch 1's latest crawls, upsert batch 2 twice; return the final table."""
+    """Store batch 1's latest crawls, merge batch 2 twice; return the final table."""
+    table = merge.BatchLog(spark, fresh_work_folder(spark, "comments"), schemas.COMMENTS)
     first, second = crawl_batches(spark, base_dir)
-    table = merge.SnapshotTable(spark, os.path.join(fresh_work_folder(spark, "comments"), "table"))
-    stored = table.write(latest_versions(first))
-    stored = table.write(merge.upsert_latest(stored, second))
-    return table.write(merge.upsert_latest(stored, second))
+    for batch_id, crawls in ((0, first), (1, second), (2, second)):
+        table.write(latest_versions(crawls), batch_id)
+    return table.latest()
 
 
-def _scored_tables(spark: SparkSession, base_dir: str):
-    model = jobs.trained_model(spark, base_dir)
+def _merged_scores(spark: SparkSession, base_dir: str) -> merge.ScoredComments:
+    """Scores and daily report of batch 1, with batch 2 merged twice."""
+    stories = reports.latest_stories(read_table(spark, base_dir, "forum_submissions"))
+    table = merge.ScoredComments(spark, jobs.trained_model(spark, base_dir), stories,
+                                 fresh_work_folder(spark, "scored"))
     first, second = crawl_batches(spark, base_dir)
-    state = merge.SnapshotTable(spark, os.path.join(fresh_work_folder(spark, "scored"), "state"))
-    stored = state.write(merge.initial_scored_state(first, model))
-    return model, second, state, stored
+    for batch_id, crawls in ((0, first), (1, second), (2, second)):
+        table.merge(crawls, batch_id)
+    return table
 
 
 def upsert_scored_comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score batch 1, merge batch 2 (twice) by id scoring only newer crawls."""
-    model, second, state, stored = _scored_tables(spark, base_dir)
-    for _ in range(2):
-        result = merge.merge_scored_state(stored, second, model)
-        stored = state.write(result.state)
-        result.release()
-    return merge.scored_view(stored)
+    """The scored table after a later crawl was merged, only newer crawls being scored."""
+    return _merged_scores(spark, base_dir).scored_table()
 
 
 def incremental_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily report of batch 1, then after merging batch 2 recompute only touched days."""
-    model, second, state, stored = _scored_tables(spark, base_dir)
-    stories = reports.latest_stories(read_table(spark, base_dir, "forum_submissions"))
-    report_path = os.path.join(fresh_work_folder(spark, "daily"), "report")
-    merge.write_daily_report(merge.daily_sums(merge.scored_view(stored), stories), report_path)
-    result = merge.merge_scored_state(stored, second, model)
-    stored = state.write(result.state)
-    days = merge.touched_days(result.changes)
-    scored = merge.scored_view(stored)
-    affected = scored.join(days, keys.utc_day(scored.created_utc) == days.day, "left_semi")
-    merge.write_daily_report(merge.daily_sums(affected, stories), report_path, only_days=days)
-    result.release()
-    return merge.read_daily_report(spark, report_path)
-
+    """The daily report after a later crawl was merged and only the days it touches were rewritten."""
+    return _merged_scores(spark, base_dir).daily_report()

@@ -7,16 +7,17 @@ scored table and daily report must still equal batch scoring of all input.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from conftest import spark_rows, table_dir
-from forumtone.operators import reports
+from forumtone.operators import merge, reports
 from forumtone.plans import jobs, report_queries
 from forumtone.sources.tables import read_table
-from forumtone.streaming.comments import ScoringStream
+from forumtone.streaming.comments import start_watermarked_daily
 
 
 def test_replayed_batches_give_batch_results(spark, data_root):
@@ -29,12 +30,42 @@ def test_replayed_batches_give_batch_results(spark, data_root):
     model = jobs.trained_model(spark, folder)
     stories = reports.latest_stories(read_table(spark, folder, "forum_submissions"))
     root = tempfile.mkdtemp(prefix="forumtone-replay-")
-    job = ScoringStream(spark, model, stories, os.path.join(root, "state"), os.path.join(root, "daily"))
+    job = merge.ScoredComments(spark, model, stories, root)
     for batch_id, batch in enumerate(batches):
-        job.process(batch, batch_id)
-        job.process(batch, batch_id)
+        job.merge(batch, batch_id)
+        job.merge(batch, batch_id)
 
     cols = ["id", "link_id", "created_utc", "author_flair_text", "c_score", "gilded", "pos", "neg"]
     expected = jobs.scored_comments(comments, model).select(*cols)
     assert spark_rows(job.scored_table().select(*cols)) == spark_rows(expected)
     assert spark_rows(job.daily_report()) == spark_rows(report_queries.shares_by_day(spark, folder))
+    # A batch wrote its own rows only, and the compacted log gives the same table, replayed batch included.
+    assert job.crawls.rows("batch = 2").count() <= batches[2].select("id").distinct().count()
+    job.crawls = job.crawls.compact(os.path.join(root, "compacted"), before=2)
+    job.merge(batches[2], 2)
+    assert job.crawls.rows("batch < 2").count() == job.crawls.latest("batch < 2").count()
+    assert spark_rows(job.scored_table().select(*cols)) == spark_rows(expected)
+    assert spark_rows(job.daily_report()) == spark_rows(report_queries.shares_by_day(spark, folder))
+
+
+def test_days_close_behind_the_watermark(spark, data_root):
+    """Comments count while their day is open, and are dropped once it has closed."""
+    folder, root = table_dir(data_root, "sf0.001"), tempfile.mkdtemp(prefix="forumtone-watermark-")
+    day = 86_400
+    # Made-up comments (id, time): c comes late for an open day, e for a closed one.
+    files = [[("a", 100), ("b", 2 * day + 5)], [("c", 200), ("a", 100)], [("d", 9 * day)], [("h", 9 * day + 5)],
+             [("e", 300), ("f", 20 * day)], [("g", 30 * day)]]
+    incoming = os.path.join(root, "incoming")
+    os.makedirs(incoming)
+    for i, rows in enumerate(files):
+        path = os.path.join(incoming, f"{i}.json")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.writelines(json.dumps({"id": k, "link_id": "t3_s", "body": "fine", "created_utc": t}) + "\n"
+                          for k, t in rows)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stories = spark.createDataFrame([("s",)], "story_id string")
+    out = os.path.join(root, "daily")
+    start_watermarked_daily(spark, incoming, jobs.trained_model(spark, folder), stories, out,
+                            os.path.join(root, "checkpoint"), lateness="3 days").awaitTermination()
+    found = {r.day.isoformat(): r.comments for r in spark.read.parquet(out).collect()}
+    assert found == {"1970-01-01": 2, "1970-01-03": 1, "1970-01-10": 2, "1970-01-21": 1}

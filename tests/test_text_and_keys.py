@@ -136,3 +136,9 @@ def test_tokens_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("a", "x")], "id string, body string")
     plan = text.with_terms(df).select(F.size("terms"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_empty_term_groups_can_stay(spark):
+    texts = ["", "one", "one two", None]
+    rows = text.with_terms(spark.createDataFrame([(t,) for t in texts], "body string"), keep_empty=True).collect()
+    assert [r.terms for r in rows] == [["", "", ""], ["one", "", ""], ["one", "two", "one_two", ""], None]

@@ -177,4 +177,4 @@ def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, roun
         F.coalesce("component", "id").alias("component_id"))
     linked = lookup(rows.where(linkable), known, "label", "vector").select("vec_id", "n_links", "component_id")
     alone = rows.where(~linkable).select("vec_id", F.lit(0).cast("bigint"), "vec_id")
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -72,7 +72,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
     Texts are equal when they match after lower-casing A-Z; a null text counts
     as empty. Reads ``doc_id`` and ``text`` only. Rows that repeat a doc_id are
-    counted singly and kept or dropped together.
+    counted singly and kept or dropped together. A null doc_id stays only in a
+    group that has no other.
 
     Returns doc_id, keep_id, group_size, kept and text_sha256 for every row.
     """
@@ -93,4 +94,4 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
     groups = listed.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return lookup(listed, groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

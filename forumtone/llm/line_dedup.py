@@ -58,7 +58,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A passage is a run of whole lines, blank ones between them ignored; its
     first copy stays, in the order of doc_id. Shorter repeated lines stay.
     All columns and rows are kept: only ``text`` changes, and a text that was
-    all copied ends up empty. A null text stays null. Adds ``lines_removed``.
+    all copied ends up empty. A null text stays null, and rows without a doc_id
+    stay as they are. Adds ``lines_removed``.
     """
     gone = repeated_lines(docs.where("text IS NOT NULL").select("doc_id", "text"), min_words)
     gone = gone.groupBy("doc_id", "version").agg(F.collect_list("line").alias("_gone"))

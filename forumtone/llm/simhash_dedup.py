@@ -103,6 +103,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents that are the first of their group, with all their columns."""
-    first = near_copies(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The documents that are the first of their group, with all their columns.
+
+    Rows that share a doc_id count as one document, of which one row stays.
+    Rows without one stay, but for exact repeats.
+    """
+    later = near_copies(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return docs.join(later, "doc_id", "left_anti").withColumn("_unnamed", unnamed).dropDuplicates(
+        ["doc_id", "_unnamed"]).select(*docs.columns)

@@ -10,6 +10,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumtone.llm import line_dedup, quality_classifier, simhash_dedup, source_mixing
+from forumtone.llm.common import small_batches
 from forumtone.llm.queries import read, token_digests
 from forumtone.session import build_session, fresh_work_folder
 
@@ -19,14 +20,9 @@ def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers by the thousand at most: some are long, and workers keep what they once took."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-
-
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, learnt from the labels, finds bad."""
-    _small_batches(spark)
+    small_batches(spark)
     return quality_classifier.keep_good(docs, read(spark, folder, "labels"))
 
 
@@ -37,7 +33,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    _small_batches(spark)
+    small_batches(spark)
     return simhash_dedup.drop_near_copies(docs, shingle_words=4, max_bits=4)
 
 
@@ -48,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, with the digest of what they decode to."""
-    _small_batches(spark)
+    small_batches(spark)
     return token_digests(docs)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forumtone.session import checkpoint_root
 
@@ -15,6 +15,11 @@ def count_words(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(WORD))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers by the thousand at most: some are long, and workers keep what they once took."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once and kept in the shared checkpoint folder.
 

@@ -17,6 +17,7 @@ from forumtone.llm import (
     source_mixing,
     url_filter,
 )
+from forumtone.llm.common import small_batches
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +36,7 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of what they decode to."""
+    small_batches(spark)
     return token_digests(read(spark, folder, "documents")).drop("ids")
 
 

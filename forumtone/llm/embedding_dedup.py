@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from forumtone.llm.common import components, lookup, stored
 
-# Vectors compared with each other at once; neighbours a vector's list holds.
+# Vectors compared with each other at once; neighbours a vector's list holds of its own group, and of others.
 BLOCK, NEIGHBOURS = 256, 10
 
 # Queries of the recall audit, each compared with all vectors of its label.
@@ -49,8 +49,24 @@ def _leaves(vectors: DataFrame, trees: range) -> DataFrame:
     return known.mapInPandas(run, "id bigint, label int, size int, tree int, leaf bigint")
 
 
-def _nearest(vectors: DataFrame, trees: range, floor: float) -> DataFrame:
-    """First neighbours: the closest within blocks of each leaf."""
+def _block_groups(linked: np.ndarray) -> np.ndarray:
+    """For each vector of a block, the first one that it reaches by links."""
+    first = np.arange(len(linked))
+    while True:
+        least = np.where(linked, first, len(first)).min(axis=1)
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least
+
+
+def _nearest(vectors: DataFrame, trees: range, threshold: float, floor: float) -> DataFrame:
+    """First neighbours, from blocks of each leaf: a, b, cosine, and whether links join them.
+
+    A vector meets the closest of those it reaches by links in its block, and
+    the closest others. It also meets the first it reaches, so no group of a
+    block comes apart, however many links it has.
+    """
     leaf = ["label", "size", "tree", "leaf"]
     leaves = stored(_leaves(vectors, trees))
     counts = leaves.groupBy(*leaf).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -58,22 +74,42 @@ def _nearest(vectors: DataFrame, trees: range, floor: float) -> DataFrame:
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         x, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
-        near = x @ x.T
-        np.fill_diagonal(near, -1)
-        best = np.argsort(-near, axis=1)[:, :NEIGHBOURS]
-        a, b = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
-        keep = near[a, b] >= floor
-        return pd.DataFrame({"a": ids[a[keep]], "b": ids[b[keep]], "cosine": near[a[keep], b[keep]]})
+        near, every = x @ x.T, np.arange(len(ids))
+        np.fill_diagonal(near, 1)
+        first = _block_groups(near >= threshold)
+        own = first[:, None] == first
+        np.fill_diagonal(near, -2)
+        a, b = [every[first < every]], [first[first < every]]
+        for among in (own, ~own):
+            known = np.where(among, near, -2)
+            best = np.argpartition(-known, min(NEIGHBOURS, len(ids)) - 1, axis=1)[:, :NEIGHBOURS]
+            rank, column = np.nonzero(np.take_along_axis(known, best, axis=1) >= floor)
+            a.append(rank)
+            b.append(best[rank, column])
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": near[a, b], "joined": own[a, b]})
 
     return placed.join(vectors.select("id", "vector"), "id").groupBy(*leaf, "block").applyInPandas(
-        run, "a bigint, b bigint, cosine double")
+        run, "a bigint, b bigint, cosine double, joined boolean")
 
 
-def _lists(pairs: DataFrame) -> DataFrame:
-    """Each vector's list: its closest known neighbours, in either direction."""
+def _join_groups(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """The groups (node, component) after joining those that ``found`` links."""
+    return components(found.where("joined").select("a", "b").union(groups))
+
+
+def _lists(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each vector's lists: its closest known neighbours in its own group, and those in others.
+
+    With one list for both, a dense group would fill it and hide its links to others.
+    """
     both = pairs.select("a", "b", "cosine").union(pairs.select("b", "a", "cosine"))
     both = both.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    closest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), F.xxhash64("a", "b")))
+    for end in ("a", "b"):
+        both = lookup(both, groups.toDF(end, f"group_{end}"), end, how="left").withColumn(
+            f"group_{end}", F.coalesce(f"group_{end}", end))
+    closest = F.row_number().over(Window.partitionBy("a", F.col("group_a") == F.col("group_b")).orderBy(
+        F.desc("cosine"), F.xxhash64("a", "b")))
     return stored(both.withColumn("rank", closest).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
 
 
@@ -81,22 +117,23 @@ def cosine(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def _refine(lists: DataFrame, vectors: DataFrame, floor: float) -> DataFrame:
-    """Meet the neighbours of neighbours and keep the closest."""
-    onward = lists.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    met = lists.select("a", "b").join(onward, "b").where("a < c").select("a", F.col("c").alias("b")).distinct()
+def _refine(lists: DataFrame, vectors: DataFrame, threshold: float, floor: float) -> DataFrame:
+    """Meet the neighbours of neighbours that belong to another group."""
+    onward = lists.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("group_b").alias("group_c"))
+    met = lists.select("a", "b", "group_a").join(onward, "b").where("a < c AND group_a <> group_c").select(
+        "a", F.col("c").alias("b")).distinct()
     met = met.join(lists.select("a", "b"), ["a", "b"], "left_anti")
     met = met.join(vectors.select(F.col("id").alias("a"), F.col("vector").alias("va")), "a").join(
         vectors.select(F.col("id").alias("b"), F.col("vector").alias("vb")), "b")
     found = met.select("a", "b", cosine(F.col("va"), F.col("vb")).alias("cosine")).where(F.col("cosine") >= floor)
-    return _lists(lists.union(found))
+    return stored(found.withColumn("joined", F.col("cosine") >= threshold))
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each vector of a group, the rows it is linked to, itself included.
 
-    A list that is full of links may miss more. So groups are compared whole,
-    block by block; only the counts leave a task.
+    Lists hold only some of the links. So groups are compared whole, block by
+    block; only the counts leave a task.
     """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     blocks = stored(lookup(members, sizes, "component").withColumn(
@@ -144,9 +181,9 @@ def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, roun
     Reads vec_id, embedding and label. Vectors link with nothing if they or
     their label are null, if they have no direction, or a null or non-finite
     component. Lists start with close vectors of random splits and improve
-    through neighbours of neighbours. If a link joins two vectors to a third,
-    these are within twice the link's angle, so lists hold nothing further
-    away. An audit against exact search adds passes with new splits until
+    through neighbours of neighbours, until no link is found that joins two
+    groups. If a link joins two vectors to a third, these are within twice the
+    link's angle, so lists hold nothing further away. An audit against exact search adds passes with new splits until
     ``recall`` is met.
 
     Returns a row per input row: vec_id, n_links (other rows linked directly),
@@ -159,20 +196,28 @@ def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, roun
     vectors = stored(classes.withColumn("size", F.size("vector")))
     floor = math.cos(min(2 * math.acos(threshold), math.pi))
 
-    lists = None
+    spark = table.sparkSession
+    lists = spark.createDataFrame([], "a bigint, b bigint, cosine double")
+    groups = spark.createDataFrame([], "node bigint, component bigint")
     for turn in range(most_passes):
-        found = _nearest(vectors, range(turn * trees, (turn + 1) * trees), floor)
-        lists = _lists(found if lists is None else lists.union(found))
-        for _ in range(rounds):
-            lists = _refine(lists, vectors, floor)
-        groups = components(lists.where(F.col("cosine") >= threshold).select("a", "b"))
-        groups = stored(groups.union(groups.select("component", "component").distinct()))
-        members = vectors.join(groups.withColumnRenamed("node", "id"), "id")
+        found = stored(_nearest(vectors, range(turn * trees, (turn + 1) * trees), threshold, floor))
+        groups = _join_groups(groups, found)
+        lists = _lists(lists.select("a", "b", "cosine").union(found.drop("joined")), groups)
+        done, joined = 0, False
+        while done < rounds or joined:
+            found = _refine(lists, vectors, threshold, floor)
+            joined = not found.where("joined").isEmpty()
+            if joined:
+                groups = _join_groups(groups, found)
+            lists = _lists(lists.select("a", "b", "cosine").union(found.drop("joined")), groups)
+            done += 1
+        whole = stored(groups.union(groups.select("component", "component").distinct()))
+        members = vectors.join(whole.withColumnRenamed("node", "id"), "id")
         links = stored(_count_links(members, threshold))
         if audit(vectors, links, threshold) >= recall:
             break
 
-    known = vectors.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+    known = vectors.join(links, "id", "left").join(whole.withColumnRenamed("node", "id"), "id", "left").select(
         "label", "vector", (F.coalesce("rows", "copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
     linked = lookup(rows.where(linkable), known, "label", "vector").select("vec_id", "n_links", "component_id")

@@ -70,6 +70,16 @@ def test_vector_links(spark):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_dense_vector_groups_joined_by_weaker_links(spark):
+    rng = np.random.default_rng(3)
+    centres = np.zeros((2, 16))
+    centres[0, 0], centres[1, :2] = 1, (0.96, 0.28)
+    x = np.repeat(centres, 40, axis=0) + rng.normal(size=(80, 16)) * 0.002
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id int, embedding array<double>, label int")
+    found = embedding_dedup.near_vectors(table).collect()
+    assert {(r.component_id, r.n_links) for r in found} == {(0, 79)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(50, 90)] + [(7, 7), (200, 300)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

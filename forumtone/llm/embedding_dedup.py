@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,10 @@ from forumtone.llm.common import components, lookup, stored
 # Vectors compared with each other at once; neighbours a vector's list holds of its own group, and of others.
 BLOCK, NEIGHBOURS = 256, 10
 
-# Queries of the recall audit, each compared with all vectors of its label.
+# Share of pairs just at the threshold that may meet in no leaf of a pass.
+APART = 0.01
+
+# Queries of the recall audit for each size class of links, each compared with all vectors of its label.
 AUDITED = 256
 
 
@@ -30,18 +34,22 @@ def _matrix(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in vectors])
 
 
-def _leaves(vectors: DataFrame, trees: range) -> DataFrame:
-    """Split each label's vectors by random planes, anew for each tree: id, label, size, tree, leaf."""
+def trees_needed(depth: int, threshold: float, least: int) -> int:
+    """Trees of ``depth`` splits that let all but ``APART`` of the pairs at the threshold share a leaf."""
+    together = (1 - math.acos(threshold) / math.pi) ** depth
+    return max(least, math.ceil(math.log(APART) / math.log1p(-together))) if together < 1 else least
+
+
+def _leaves(vectors: DataFrame, turn: int, least: int, threshold: float) -> DataFrame:
+    """Split each label's vectors by random planes, anew for each tree and turn: id, label, size, tree, leaf."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for size, rows in b.groupby("size"):
-                x = _matrix(rows["vector"])
-                for tree in trees:
-                    planes = np.random.default_rng([tree, size]).normal(size=(size, 40))
-                    bits = (x @ planes > 0) @ (1 << np.arange(40))
-                    yield rows[["id", "label", "size"]].assign(
-                        tree=tree, leaf=bits & ((1 << rows["depth"].to_numpy(np.int64)) - 1))
+            for (size, depth), rows in b.groupby(["size", "depth"]):
+                x, trees = _matrix(rows["vector"]), trees_needed(depth, threshold, least)
+                for tree in range(turn * trees, (turn + 1) * trees):
+                    planes = np.random.default_rng([tree, size]).normal(size=(size, depth))
+                    yield rows[["id", "label", "size"]].assign(tree=tree, leaf=(x @ planes > 0) @ (1 << np.arange(depth)))
 
     counts = vectors.groupBy("label", "size").agg(F.count("*").alias("n"))
     depth = F.greatest(F.lit(0), F.least(F.lit(40), F.ceil(F.log2(F.col("n") / (BLOCK / 4))))).cast("int")
@@ -60,7 +68,7 @@ def _block_groups(linked: np.ndarray) -> np.ndarray:
         first = least
 
 
-def _nearest(vectors: DataFrame, trees: range, threshold: float, floor: float) -> DataFrame:
+def _nearest(vectors: DataFrame, turn: int, trees: int, threshold: float, floor: float) -> DataFrame:
     """First neighbours, from blocks of each leaf: a, b, cosine, and whether links join them.
 
     A vector meets the closest of those it reaches by links in its block, and
@@ -68,7 +76,7 @@ def _nearest(vectors: DataFrame, trees: range, threshold: float, floor: float) -
     block comes apart, however many links it has.
     """
     leaf = ["label", "size", "tree", "leaf"]
-    leaves = stored(_leaves(vectors, trees))
+    leaves = stored(_leaves(vectors, turn, trees, threshold))
     counts = leaves.groupBy(*leaf).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = lookup(leaves, counts, *leaf).withColumn("block", F.pmod(F.xxhash64("id", "tree"), F.col("blocks")))
 
@@ -153,10 +161,22 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of true links that ``links`` (id, rows) has, for a drawn set of vectors with all others."""
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "label", "size", "vector").toPandas()
-    if drawn.empty:
+    """Mean share of its true links that a vector has in ``links`` (id, rows), in the size class where it is least.
+
+    Vectors with 1, 2 to 3, 4 to 7 and so on true links are judged apart, so a
+    large group can't outweigh small ones. Drawn vectors are compared with all
+    others. As true links aren't known before, as many are drawn from each
+    class of found links, and count for those that were not.
+    """
+    found = F.coalesce("rows", "copies") - F.col("copies")
+    judged = vectors.where("id IS NOT NULL").join(links, "id", "left").withColumn("found", found).withColumn(
+        "class", F.floor(F.log2(F.col("found") + 1)).cast("int"))
+    shares = {r["class"]: min(1.0, AUDITED / r["count"]) for r in judged.groupBy("class").count().collect()}
+    if not shares:
         return 1.0
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("class")]
+    drawn = judged.withColumn("share", share).where(F.abs(F.xxhash64("id") / 2.0 ** 63) <= F.col("share")).select(
+        "id", "label", "size", "vector", "copies", "found", "share").toPandas()
     queries = {key: (rows["id"].to_numpy(), _matrix(rows["vector"])) for key, rows in drawn.groupby(["label", "size"])}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,9 +189,13 @@ def audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
 
     truth = vectors.mapInPandas(run, "id bigint, true_rows bigint").groupBy("id").agg(
         F.sum("true_rows").alias("true_rows"))
-    row = truth.join(vectors.select("id", "copies"), "id").join(links, "id", "left").agg(
-        F.sum(F.coalesce("rows", "copies") - 1).alias("found"), F.sum(F.col("true_rows") - 1).alias("all")).first()
-    return row["found"] / row["all"] if row["all"] else 1.0
+    drawn = drawn.merge(truth.toPandas(), on="id")
+    drawn["true"] = drawn["true_rows"] - drawn["copies"]
+    drawn = drawn[drawn["true"] > 0]
+    weight = 1 / drawn["share"]
+    sums = pd.DataFrame({"all": weight, "found": weight * np.minimum(drawn["found"] / drawn["true"], 1)}).groupby(
+        np.floor(np.log2(drawn["true"].astype(float)))).sum()
+    return float((sums["found"] / sums["all"]).min()) if len(sums) else 1.0
 
 
 def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, rounds: int = 2,
@@ -183,8 +207,9 @@ def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, roun
     component. Lists start with close vectors of random splits and improve
     through neighbours of neighbours, until no link is found that joins two
     groups. If a link joins two vectors to a third, these are within twice the
-    link's angle, so lists hold nothing further away. An audit against exact search adds passes with new splits until
-    ``recall`` is met.
+    link's angle, so lists hold nothing further away. An audit against exact search adds passes with new splits until small
+    and large groups meet ``recall``; a warning tells if they never do.
+    ``trees`` is the least number of splits of a pass; large labels get more.
 
     Returns a row per input row: vec_id, n_links (other rows linked directly),
     component_id (smallest vec_id reachable) and kept (vec_id is that one).
@@ -200,7 +225,7 @@ def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, roun
     lists = spark.createDataFrame([], "a bigint, b bigint, cosine double")
     groups = spark.createDataFrame([], "node bigint, component bigint")
     for turn in range(most_passes):
-        found = stored(_nearest(vectors, range(turn * trees, (turn + 1) * trees), threshold, floor))
+        found = stored(_nearest(vectors, turn, trees, threshold, floor))
         groups = _join_groups(groups, found)
         lists = _lists(lists.select("a", "b", "cosine").union(found.drop("joined")), groups)
         done, joined = 0, False
@@ -214,8 +239,11 @@ def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, roun
         whole = stored(groups.union(groups.select("component", "component").distinct()))
         members = vectors.join(whole.withColumnRenamed("node", "id"), "id")
         links = stored(_count_links(members, threshold))
-        if audit(vectors, links, threshold) >= recall:
+        reached = audit(vectors, links, threshold)
+        if reached >= recall:
             break
+    else:
+        warnings.warn(f"Only {reached:.3f} of the links were found after {most_passes} passes; {recall} were asked for.")
 
     known = vectors.join(links, "id", "left").join(whole.withColumnRenamed("node", "id"), "id", "left").select(
         "label", "vector", (F.coalesce("rows", "copies") - 1).alias("n_links"),

@@ -80,6 +80,23 @@ def test_dense_vector_groups_joined_by_weaker_links(spark):
     assert {(r.component_id, r.n_links) for r in found} == {(0, 79)}
 
 
+def test_audit_sees_lost_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([np.eye(64)[0] + rng.normal(size=(300, 64)) * 0.001, np.repeat(np.eye(64)[1:41], 2, axis=0)])
+    x[300:] += rng.normal(size=(80, 64)) * 0.001
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, 0, 64, v.tolist(), 1) for i, v in enumerate(x)],
+                                    "id bigint, label int, size int, vector array<double>, copies bigint")
+    links = spark.createDataFrame([(i, 300) for i in range(300)], "id bigint, rows bigint")
+    assert embedding_dedup.audit(vectors, links, 0.93) == 0
+    pairs = spark.createDataFrame([(i, 2) for i in range(300, 380)], "id bigint, rows bigint")
+    assert embedding_dedup.audit(vectors, links.union(pairs), 0.93) == 1
+
+
+def test_deeper_splits_get_more_trees():
+    assert [embedding_dedup.trees_needed(depth, 0.93, 8) for depth in (0, 5, 14)] == [8, 8, 26]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(50, 90)] + [(7, 7), (200, 300)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

@@ -146,3 +146,18 @@ def test_likelihood_of_texts(spark, data_root, odd, empty):
         (i, words[i] + 1) for i, _ in ODD)
     assert {r.n_known for r in class_language_model.score(odd, empty).collect()} == {0}
     assert class_language_model.score(empty, odd).count() == 0
+
+
+def test_rare_words_are_classed_by_their_neighbours(documents, monkeypatch):
+    monkeypatch.setattr(class_language_model, "LISTED", 0.01)
+    # Made-up words: all end in the same letter, and only their neighbours tell two kinds apart.
+    numbers = [*range(300), *[1000, 1001, 1002] * 100] * 2
+    docs = documents([(i, f"the n{k}x runs . to v{k}x it .") for i, k in enumerate(numbers)])
+    tests = documents([(0, "the n7x runs ."), (1, "the v7x runs .")])
+    right, wrong = (r.score for r in class_language_model.score(tests, docs, 7).orderBy("doc_id").collect())
+    assert right > wrong
+    words = class_language_model.count_corpus(docs)
+    near = class_language_model.count_neighbours(docs, words)
+    rare = class_language_model.place_rare(docs, words, *class_language_model.cluster(near, len(words.listed), 7), 7).collect()
+    kinds = {(bytes(r.word[:1]), r["class"]) for r in rare}
+    assert len(rare) == 600 and len(kinds) == len({c for _, c in kinds}) == 2

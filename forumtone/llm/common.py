@@ -66,3 +66,16 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             return stars.selectExpr("hi AS node", "lo AS component")
         before = state
+
+
+def whole_vectors(table: DataFrame, vector: str, scale: int) -> DataFrame:
+    """The rows with a usable vector, its components x replaced by floor(scale * x) as ``bigint``.
+
+    Left out are vectors that are null or empty, or hold a null, a non-finite
+    component, or one so large that sums of products would not fit: for n
+    components, floor(scale * x) may not exceed 2^30 / n.
+    """
+    scaled = F.transform(F.col(vector).cast("array<double>"), lambda x: F.floor(x * scale))
+    most = F.lit(float(1 << 30)) / F.size(vector)
+    usable = F.forall(F.col(vector).cast("array<double>"), lambda x: x.isNotNull() & (F.abs(x * scale) < most))
+    return table.where(F.size(vector) > 0).where(usable).withColumn(vector, scaled)

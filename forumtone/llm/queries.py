@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,6 +17,7 @@ from forumtone.llm import (
     simhash_dedup,
     source_mixing,
     url_filter,
+    vector_codes,
 )
 from forumtone.llm.common import small_batches
 
@@ -89,3 +91,12 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return class_language_model.score(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, with the error of each and of its label."""
+    codes, codebooks = vector_codes.compress(read(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel()).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, codes["label"].eqNullSafe(errors["of"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from forumtone.session import checkpoint_root
+from forumtone.session import checkpoint_root, fresh_work_folder
 
 # Words are runs of anything but the ASCII blanks: space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -79,3 +79,10 @@ def whole_vectors(table: DataFrame, vector: str, scale: int) -> DataFrame:
     most = F.lit(float(1 << 30)) / F.size(vector)
     usable = F.forall(F.col(vector).cast("array<double>"), lambda x: x.isNotNull() & (F.abs(x * scale) < most))
     return table.where(F.size(vector) > 0).where(usable).withColumn(vector, scaled)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` as a Parquet table in the shared working folder: smaller than a checkpoint."""
+    path = fresh_work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -16,6 +16,7 @@ from forumtone.llm import (
     quality_classifier,
     simhash_dedup,
     source_mixing,
+    substring_dedup,
     url_filter,
     vector_codes,
 )
@@ -100,3 +101,9 @@ def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
     errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return codes.join(errors, codes["label"].eqNullSafe(errors["of"])).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents without the runs of 35 words that also stand elsewhere."""
+    small_batches(spark)
+    return substring_dedup.remove_repeats(read(spark, folder, "documents"), window=35)

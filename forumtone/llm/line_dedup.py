@@ -31,7 +31,8 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     a fingerprint, so any two equal runs of that length share one. Only around
     fingerprints found in several places are the windows themselves compared;
     overlapping repeated windows extend a match in both directions as far as
-    the lines stay equal.
+    the lines stay equal. A window that overlaps its own first place isn't a
+    later copy of it.
     """
     lines = stored(line_table(docs))
     document = Window.partitionBy("doc_id", "version").orderBy("at")
@@ -47,8 +48,9 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
         F.min("line").over(window).alias("first_line"), F.count("anchor").over(window).alias("anchors")).where(
         (F.col("run_words") >= min_words) & (F.col("anchors") > 0))
     runs = runs.select(*PLACE, "first_line", F.xxhash64("run").alias("run"))
-    first = runs.groupBy("run").agg(F.min(F.struct(*PLACE)).alias("place")).select("place.*")
-    later = runs.join(first, [*PLACE], "left_anti")
+    first = runs.groupBy("run").agg(F.min(F.struct(*PLACE)).alias("first"))
+    elsewhere = ~F.expr("doc_id <=> first.doc_id AND version = first.version") | (F.col("first_line") > F.col("first.line"))
+    later = lookup(runs, first, "run").where(elsewhere)
     return later.select("doc_id", "version", F.explode(F.sequence("first_line", "line")).alias("line")).distinct()
 
 
@@ -62,11 +64,20 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     stay as they are. Adds ``lines_removed``.
     """
     gone = repeated_lines(docs.where("text IS NOT NULL").select("doc_id", "text"), min_words)
-    gone = gone.groupBy("doc_id", "version").agg(F.collect_list("line").alias("_gone"))
+    gone = gone.groupBy("doc_id", "version").agg(F.array_sort(F.collect_list("line")).alias("_gone"))
     marked = docs.drop("lines_removed").withColumn("version_", F.xxhash64("text")).join(
         gone.withColumnRenamed("version", "version_"), ["doc_id", "version_"], "left")
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
+
+    def rest(lines):
+        """The stretches of lines between those that go."""
+        edges = F.concat(F.array(F.lit(-1)), "_gone", F.array(F.size(lines)))
+        gaps = F.zip_with(edges, F.slice(edges, 2, F.size("_gone") + 1), lambda a, b: F.struct(
+            (a + 2).alias("start"), (b - a - 1).alias("n")))
+        return F.array_join(F.flatten(F.transform(F.filter(gaps, lambda gap: gap["n"] > 0), lambda gap: F.slice(
+            lines, gap["start"], gap["n"]))), "\n")
+
+    # As the one element of an array, a text's lines are split once and not for each stretch.
+    kept = F.transform(F.array(F.split("text", "\n")), rest)[0]
     return marked.withColumns({
         "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept),
         "lines_removed": F.coalesce(F.size("_gone"), F.lit(0)),

@@ -51,15 +51,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...]) -> DataFrame:
     return full.select("source", "source_no", "source_size", F.coalesce(target, F.lit(0.0)).alias("target"))
 
 
+def _version(docs: DataFrame) -> Column:
+    """A digest of a row's text and source."""
+    return F.xxhash64("text", F.lit(0), "source")
+
+
 def pack(docs: DataFrame, weights: tuple[int, ...], block_words: int) -> tuple[DataFrame, DataFrame]:
     """Size the documents and place them in their sources.
 
     Returns the sources with their targets and numbers of blocks, and the
-    documents (doc_id, version of the text, size, source columns) with ``start``, the words before
-    them in their source.
+    documents (doc_id, version, twin, size, source columns) with ``start``, the
+    words before them in their source. ``twin`` numbers rows that repeat doc_id,
+    text and source.
     """
-    sized = stored(docs.select("doc_id", F.xxhash64("text").alias("version"), "source",
-                               F.coalesce(count_words("text"), F.lit(0)).cast("bigint").alias("size")).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS))))
+    sizes = docs.select("doc_id", _version(docs).alias("version"), "source",
+                        F.coalesce(count_words("text"), F.lit(0)).cast("bigint").alias("size"))
+    twin = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("size"))
+    sized = stored(sizes.withColumns({"part": F.pmod(F.xxhash64("doc_id", "version"), F.lit(GROUPS)), "twin": twin}))
     parts = stored(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")))
     sizes = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
     blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.least("source_size", F.lit(LEAST_BLOCKS)))
@@ -70,11 +78,11 @@ def pack(docs: DataFrame, weights: tuple[int, ...], block_words: int) -> tuple[D
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.withColumn("part_start", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
     known = offsets.join(sources, offsets["source"].eqNullSafe(sources["source"])).drop(sources["source"])
-    inside = Window.partitionBy("source", "part").orderBy("doc_id", "version").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "part").orderBy("doc_id", "version", "twin").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same = placed["source"].eqNullSafe(known["source"]) & (placed["part"] == known["part"])
     return sources, placed.join(known, same).select(
-        "doc_id", "version", placed["source"], "size", "source_no", "source_size", "target", "blocks",
+        "doc_id", "version", "twin", placed["source"], "size", "source_no", "source_size", "target", "blocks",
         (F.col("part_start") + F.col("before")).alias("start"))
 
 
@@ -107,8 +115,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words: int
     """Mix all documents by source.
 
     Returns two tables. The first has a row per input row: doc_id, version (a
-    digest of its text), source, size, source_size, target. The second has the
-    mix: shard, doc_id, version, and the words (from_word, to_word) of that
+    digest of its text and source), twin (its number among equal rows), source, size, source_size, target. The second has the
+    mix: shard, doc_id, version, twin, and the words (from_word, to_word) of that
     document in a drawn block. A null text has no words, a null source is a
     source. Runs with one seed agree.
     """
@@ -118,32 +126,33 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words: int
     edge = lambda b: F.floor(b * (size / blocks)).cast("bigint")
     first = F.floor((F.col("start") + 0.5) * blocks / size).cast("bigint")
     last = F.floor((F.col("start") + F.col("size") - 0.5) * blocks / size).cast("bigint")
-    pieces = placed.where("size > 0").select("doc_id", "version", "source_no", "source_size", "blocks", "start", "size", F.explode(
+    pieces = placed.where("size > 0").select("doc_id", "version", "twin", "source_no", "source_size", "blocks", "start", "size", F.explode(
         F.sequence(F.greatest(first - 1, F.lit(0)), F.least(last + 1, blocks - 1))).alias("block")).withColumns({
             "from_word": F.greatest(edge(F.col("block")) - F.col("start"), F.lit(0)),
             "to_word": F.least(F.when(F.col("block") == blocks - 1, size).otherwise(edge(F.col("block") + 1))
                                - F.col("start"), F.col("size"))}).where("from_word < to_word")
     # The draws come from a few rows, so Spark would take them for a small table and broadcast them.
     mixed = draw_blocks(sources, shard_blocks, seed).hint("merge").join(
-        pieces.select("doc_id", "version", "source_no", "block", "from_word", "to_word"), ["source_no", "block"])
-    return placed.select("doc_id", "version", "source", "size", "source_size", "target"), mixed
+        pieces.select("doc_id", "version", "twin", "source_no", "block", "from_word", "to_word"), ["source_no", "block"])
+    return placed.select("doc_id", "version", "twin", "source", "size", "source_size", "target"), mixed
+
 
+def _by_document(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join on doc_id, which may be null, version and twin.
 
-def _by_document(rows: DataFrame, version: Column, found: DataFrame, how: str) -> DataFrame:
-    """Join on doc_id, which may be null, and the version of the text."""
-    other = found.withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"})
-    same = F.expr("doc_id <=> _doc_id AND _own = _version")
-    return rows.withColumn("_own", version).join(other, same, how).drop("_own", "_doc_id", "_version")
+    The numbers of twins are compared by their difference, so that Spark deals
+    rows by doc_id and version only, as they were dealt to number them.
+    """
+    other = found.withColumnsRenamed({"doc_id": "_doc_id", "version": "_version", "twin": "_twin"})
+    same = F.expr("doc_id <=> _doc_id AND version = _version AND twin - _twin = 0")
+    return rows.join(other, same, how).drop("_doc_id", "_version", "_twin")
 
 
 def words_taken(documents: DataFrame, mixed: DataFrame) -> DataFrame:
-    """Add ``taken`` to the documents: how many of their words the mix has, repeats counted.
-
-    Rows that repeat both doc_id and text have the words taken from all of them.
-    """
-    taken = mixed.groupBy("doc_id", "version").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-    return _by_document(documents, F.col("version"), taken, "left").withColumn(
-        "taken", F.coalesce("taken", F.lit(0).cast("bigint"))).drop("version")
+    """Add ``taken`` to the documents: how many of their words the mix has, repeats counted."""
+    taken = mixed.groupBy("doc_id", "version", "twin").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
+    return _by_document(documents, taken, "left").withColumn(
+        "taken", F.coalesce("taken", F.lit(0).cast("bigint"))).drop("version", "twin")
 
 
 def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
@@ -153,10 +162,10 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     of which only some blocks were taken is cut to their words. The blanks
     after a word stay with it.
     """
-    cuts = mixed.groupBy("doc_id", "version", "from_word", "to_word").agg(F.count("*").alias("n")).select(
-        "doc_id", "version", F.struct("from_word", "to_word").alias("cut"),
+    cuts = mixed.groupBy("doc_id", "version", "twin", "from_word", "to_word").agg(F.count("*").alias("n")).select(
+        "doc_id", "version", "twin", F.struct("from_word", "to_word").alias("cut"),
         F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
-    copies = cuts.groupBy("doc_id", "version", "copy").agg(
+    copies = cuts.groupBy("doc_id", "version", "twin", "copy").agg(
         F.array_sort(F.collect_list("cut")).alias("_cuts")).drop("copy")
     words = F.regexp_extract_all("text", F.lit(rf"^\s*{WORD}[\x20\x09-\x0D]*|{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     taken = F.aggregate("_cuts", F.lit(0).cast("bigint"), lambda n, c: n + c["to_word"] - c["from_word"])
@@ -167,5 +176,9 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
     # As the one element of an array, a text's words are split once and not for each cut.
     part = F.transform(F.array(words), cut)[0]
-    return _by_document(docs, F.xxhash64("text"), copies, "inner").withColumn(
-        "text", F.when(taken < count_words("text"), part).otherwise(F.col("text"))).select(*docs.columns)
+    own = docs.select(*(F.col(c).alias(f"_own_{i}") for i, c in enumerate(docs.columns)), "doc_id", "text",
+                      _version(docs).alias("version"))
+    numbered = own.withColumn("twin", F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(F.lit(0))))
+    found = _by_document(numbered, copies, "inner").withColumn(
+        "text", F.when(taken < count_words("text"), part).otherwise(F.col("text")))
+    return found.select(*(F.col("text" if c == "text" else f"_own_{i}").alias(c) for i, c in enumerate(docs.columns)))

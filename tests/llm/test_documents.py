@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import string
 
@@ -97,7 +98,7 @@ def test_tokens_round_trip(odd, empty):
 def test_repeated_passages(odd, empty, documents):
     rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(odd, 50).collect()}
     assert rows[7] == PASSAGE and rows[8] == "start\nend" and rows[1] is None and rows[4] == "one line"
-    assert len(rows[6]) < 200
+    assert rows[6] == "\n".join("a" * 50) + "\n"
     run = "\n".join(f"line {i} of a longer passage" for i in range(12))
     chain = documents([(1, "line 5 of a longer passage"), (2, f"a\n{run}\n\nb"), (3, f"c\n\n{run}\nd"), (4, run[:200])])
     rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(chain, 50).collect()}
@@ -105,6 +106,56 @@ def test_repeated_passages(odd, empty, documents):
     assert line_dedup.drop_repeated_lines(empty, 50).count() == 0
 
 
+def test_repeated_passages_equal_brute_force(documents):
+    rng = random.Random(4)
+    kinds = ["p q r", "s t", "u", "v w x y", " ", ""]
+    texts = {i: "\n".join(rng.choice(kinds[:rng.randint(1, 6)]) for _ in range(rng.randint(0, 40))) for i in range(120)}
+    first, places = {}, []
+    for doc, text in texts.items():
+        lines = [(n, line) for n, line in enumerate(text.split("\n")) if line.split()]
+        for end in range(len(lines)):
+            for start in range(end, -1, -1):
+                run = lines[start:end + 1]
+                if sum(len(line.split()) for _, line in run) >= 12:
+                    key = tuple(line for _, line in run)
+                    first.setdefault(key, (doc, run[-1][0]))
+                    places.append((key, doc, [n for n, _ in run]))
+                    break
+    gone = {(doc, n) for key, doc, lines in places if first[key][0] != doc or lines[0] > first[key][1]
+            for n in range(lines[0], lines[-1] + 1)}
+    want = {doc: "\n".join(line for n, line in enumerate(text.split("\n")) if (doc, n) not in gone) for doc, text in texts.items()}
+    found = line_dedup.drop_repeated_lines(documents(list(texts.items())), 12).collect()
+    assert {r.doc_id: r.text for r in found} == want and gone
+
+
+def test_mix_counts_repeated_rows(documents):
+    docs = documents([(1, "w " * 500), (1, "w " * 500), (2, "w " * 500)]).union(documents([(1, "w " * 500), (9, "w " * 400)], "b"))
+    table, mixed = source_mixing.mix(docs, weights=(1, 1))
+    taken = source_mixing.words_taken(table, mixed).collect()
+    texts = source_mixing.mixed_texts(docs, mixed).collect()
+    assert len(taken) == 5 and all(r.taken <= 3 * r.size for r in taken)
+    for source in "ab":
+        words = sum(len(r.text.split()) for r in texts if r.source == source)
+        assert words == sum(r.taken for r in taken if r.source == source) and abs(words - 1200) < 24
+
+
+def test_targets_reshare_what_is_over(spark):
+    rng = random.Random(3)
+    for sizes in ([rng.choice([0, 3, 50, 900, 20_000]) for _ in range(rng.randint(1, 12))] for _ in range(6)):
+        weights, full = [(1, 2, 3)[i % 3] for i in range(len(sizes))], set()
+        while True:  # whoever is above its limit gets the limit, and the rest share what is left
+            free = [i for i in range(len(sizes)) if i not in full]
+            rest = sum(sizes) - sum(3 * sizes[i] for i in full)
+            want = [3 * n if i in full else rest * weights[i] / sum(weights[j] for j in free) for i, n in enumerate(sizes)]
+            over = {i for i in free if want[i] > 3 * sizes[i]}
+            if not over:
+                break
+            full |= over
+        table = spark.createDataFrame([(f"s{i:02}", n) for i, n in enumerate(sizes)], "source string, source_size bigint")
+        found = [r.target for r in source_mixing.source_targets(table, (1, 2, 3)).orderBy("source").collect()]
+        assert found == pytest.approx(want)
+
+
 def test_mix_meets_targets(documents, empty):
     sizes = {"a": 9000, "b": 300, None: 5000, "c": 0}
     parts = [documents([(1000 * k + i, "w " * (n // 20)) for i in range(20)], s) for k, (s, n) in enumerate(sizes.items())]

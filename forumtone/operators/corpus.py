@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumtone.functions import keys, text
-from forumtone.operators.versions import latest_versions
+from forumtone.operators.versions import latest_derived, latest_versions
 
 SCORING_COLUMNS = ("id", "link_id", "body", "created_utc", "score", "gilded",
                    "author_flair_text", "retrieved_on")
@@ -23,11 +23,6 @@ def comment_term_bags(comments: DataFrame, keep_empty: bool = False) -> DataFram
                            keep_empty=keep_empty).drop("body")
 
 
-def comment_ngrams(comments: DataFrame) -> DataFrame:
-    """Cleaned text and the three n-gram arrays of every comment row."""
-    return text.with_ngram_columns(comments.select("id", "body")).drop("body")
-
-
 def latest_comments(comments: DataFrame, columns=SCORING_COLUMNS) -> DataFrame:
     """Latest crawl of each comment id, restricted to ``columns``."""
     return latest_versions(comments.select(*columns))
@@ -76,8 +71,16 @@ def scoring_exclusion_counts(comments: DataFrame) -> DataFrame:
 
 
 def scoring_terms(comments: DataFrame) -> DataFrame:
-    """Id and term bag of the scoring set, ready for vectorizing."""
-    return text.with_terms(scoring_set(comments, ("id", "retrieved_on", "body"))).select("id", "terms")
+    """Id and term bag of the scoring set, ready for vectorizing.
+
+    Comments are tokenized where they are read, and no text is shuffled
+    (see ``latest_derived``).
+    """
+    def derive(rows: DataFrame) -> DataFrame:
+        return text.with_terms(rows).select("id", "retrieved_on", keys.is_scorable("body").alias("scorable"), "terms")
+
+    rows = comments.select("id", "retrieved_on", "body")
+    return latest_derived(rows, derive).filter("scorable").select("id", "terms")
 
 
 def document_frequency(docs: DataFrame, terms_col: str = "terms", min_docs: int = 1) -> DataFrame:

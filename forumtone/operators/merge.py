@@ -2,7 +2,7 @@
 
 Stored tables are logs: every batch of crawls is appended in a folder of its
 own, and readers take the latest crawl of each id. A merge thus writes only
-its own rows. Writing a batch again replaces it, so a replayed or repeated
+its own rows, and reads only the buckets that hold its ids. Writing a batch again replaces it, so a replayed or repeated
 batch changes nothing. Compaction copies a long log into a new, short one.
 """
 
@@ -10,36 +10,53 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumtone.functions import keys, text
 from forumtone.operators import corpus, heads
 from forumtone.operators.versions import latest_versions
+from forumtone.session import checkpoint_root
 
-BATCH = "batch"
+BATCH, BUCKET = "batch", "bucket"
+
+# Buckets of a log. More of them make a small batch read less, but a log has up to one file for each batch and bucket.
+BUCKETS = 32
+
+
+def bucket_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
 class BatchLog:
-    """Rows appended batch by batch under one folder."""
+    """Rows appended batch by batch under one folder, and dealt to buckets by their key."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root, schema
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "id"):
+        self.spark, self.root, self.schema, self.key = spark, root, schema, key
+        self.stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch in place of what it held before."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(
-            os.path.join(self.root, f"{BATCH}={batch_id}"))
+        (rows.select(*self.schema.names, bucket_of(self.key).alias(BUCKET)).repartition(BUCKET)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(self.root, f"{BATCH}={batch_id}")))
 
-    def rows(self, condition: str = "true") -> DataFrame:
-        """All rows of the batches that meet a condition on ``batch``; only their folders are read."""
+    def _read(self, condition: str | Column) -> DataFrame:
         if not heads.path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        return self.spark.read.schema(stored).parquet(self.root).filter(condition).drop(BATCH)
+            return self.spark.createDataFrame([], self.stored)
+        return self.spark.read.schema(self.stored).parquet(self.root).filter(condition)
 
-    def latest(self, condition: str = "true") -> DataFrame:
+    def rows(self, condition: str | Column = "true") -> DataFrame:
+        """All rows that meet a condition on ``batch`` and ``bucket``; only their folders are read."""
+        return self._read(condition).drop(BATCH, BUCKET)
+
+    def matching(self, keys: DataFrame, condition: str = "true") -> DataFrame:
+        """The rows whose key is in the one column of ``keys``; only the buckets of these keys are read."""
+        keys = keys.toDF(self.key)
+        buckets = [r[0] for r in keys.select(bucket_of(self.key)).distinct().collect()]
+        return self.rows(F.expr(condition) & F.col(BUCKET).isin(buckets)).join(keys, self.key, "left_semi")
+
+    def latest(self, condition: str | Column = "true") -> DataFrame:
         """The latest crawl of each id."""
         return latest_versions(self.rows(condition))
 
@@ -48,11 +65,10 @@ class BatchLog:
 
         Keep the last batch out of it while a stream may still replay it.
         """
-        short = BatchLog(self.spark, target, self.schema)
+        short = BatchLog(self.spark, target, self.schema, self.key)
         short.write(self.latest(f"{BATCH} < {before}"), -1)
-        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        self.spark.read.schema(stored).parquet(self.root).filter(F.col(BATCH) >= before).write.mode(
-            "append").partitionBy(BATCH).parquet(target)
+        self._read(f"{BATCH} >= {before}").repartition(BATCH, BUCKET).write.mode("append").partitionBy(
+            BATCH, BUCKET).parquet(target)
         return short
 
 
@@ -73,8 +89,9 @@ SCORED_CRAWLS = T.StructType([
     T.StructField("neg", T.IntegerType()),
 ])
 
-# What a batch adds to the sums of a day, or takes away.
-DAY_CHANGES = T.StructType([
+# What a batch adds to the sums of a story's day, or takes away.
+STORY_CHANGES = T.StructType([
+    T.StructField("link_id", T.StringType()),
     T.StructField("day", T.DateType()),
     T.StructField("n", T.LongType()),
     T.StructField("sum_pos", T.LongType()),
@@ -82,6 +99,15 @@ DAY_CHANGES = T.StructType([
 ])
 
 
+STORY_CRAWLS = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("retrieved_on", T.LongType()),
+    T.StructField("title", T.StringType()),
+])
+
+SUMS = ("n", "sum_pos", "sum_neg")
+
+
 def score_crawls(crawls: DataFrame, model: heads.SentimentModel) -> DataFrame:
     """Rows of ``SCORED_CRAWLS``: the scores of usable crawls, NULLs for others."""
     scored = heads.decisions(heads.score_probabilities(text.with_terms(crawls), model)).withColumns({
@@ -97,43 +123,96 @@ def scored_view(crawls: DataFrame) -> DataFrame:
 
 
 class ScoredComments:
-    """The scored table and the daily report, kept current from arriving crawls."""
+    """The scored table and its reports, kept current from arriving crawls of comments and stories.
+
+    Sums are kept by story and day, also for stories that have not arrived.
+    Such comments are in no report. When their story comes, however late, the
+    reports take its sums in; the comments aren't read again. So any order of
+    arrival gives the same reports. ``reports`` names those to keep: ``daily``,
+    ``titles`` or both. Merge one batch at a time.
+    """
 
-    def __init__(self, spark: SparkSession, model: heads.SentimentModel, stories: DataFrame, root: str):
-        self.spark, self.model, self.stories = spark, model, stories
+    def __init__(self, spark: SparkSession, model: heads.SentimentModel, root: str, reports: tuple[str, ...] = ("daily",)):
+        self.spark, self.model, self.reports = spark, model, reports
         self.crawls = BatchLog(spark, os.path.join(root, "crawls"), SCORED_CRAWLS)
-        self.changes = BatchLog(spark, os.path.join(root, "changes"), DAY_CHANGES)
-        self.report_path = os.path.join(root, "daily")
+        self.stories = BatchLog(spark, os.path.join(root, "stories"), STORY_CRAWLS)
+        self.changes = BatchLog(spark, os.path.join(root, "changes"), STORY_CHANGES, key="link_id")
+        self.daily_path, self.titles_path = os.path.join(root, "daily"), os.path.join(root, "titles")
+
+    def _newer(self, log: BatchLog, crawls: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The latest crawls of a batch that are newer than the stored ones, and the stored ones of its ids."""
+        checkpoint_root(self.spark)
+        stored = latest_versions(log.matching(crawls.select("id").distinct(), f"{BATCH} < {batch_id}")).checkpoint()
+        known = stored.select("id", F.col("retrieved_on").alias("known_on"))
+        return crawls.join(known, "id", "left").filter("known_on IS NULL OR retrieved_on > known_on").drop("known_on"), stored
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Score the crawls of a batch that are newer than the stored ones, and refresh the days they touch."""
-        ids = batch.select("id").distinct()
-        stored = latest_versions(self.crawls.rows(f"{BATCH} < {batch_id}").join(ids, "id", "left_semi"))
-        known = stored.select("id", F.col("retrieved_on").alias("known_on"))
-        newer = corpus.latest_comments(batch).join(known, "id", "left").filter(
-            "known_on IS NULL OR retrieved_on > known_on")
+        """Score the crawls of a batch that are newer than the stored ones, and refresh what they touch."""
+        newer, stored = self._newer(self.crawls, corpus.latest_comments(batch), batch_id)
         self.crawls.write(score_crawls(newer, self.model), batch_id)
 
         fresh = self.crawls.rows(f"{BATCH} = {batch_id}")
         replaced = stored.join(fresh.select("id"), "id", "left_semi")
-        sums = daily_sums(scored_view(fresh), self.stories).select(*DAY_CHANGES.names).unionByName(
-            daily_sums(scored_view(replaced), self.stories).select(
-                "day", *(-F.col(c) for c in DAY_CHANGES.names[1:])).toDF(*DAY_CHANGES.names))
-        self.changes.write(sums, batch_id)
-
-        days = self.changes.rows(f"{BATCH} = {batch_id}").select("day").distinct()
-        # The sums of a day come from all batches up to this one, however often it is merged.
-        totals = self.changes.rows(f"{BATCH} <= {batch_id}").join(days, "day", "left_semi").groupBy("day").agg(
-            *(F.sum(c).alias(c) for c in DAY_CHANGES.names[1:]))
-        write_daily_report(totals.withColumns({
-            "pos_percentage": F.try_divide("sum_pos", "n"), "neg_percentage": F.try_divide("sum_neg", "n")}),
-            self.report_path)
+        self.changes.write(story_sums(scored_view(fresh)).unionByName(
+            story_sums(scored_view(replaced)).select("link_id", "day", *((-F.col(c)).alias(c) for c in SUMS))), batch_id)
+        changed = self.changes.rows(f"{BATCH} = {batch_id}")
+        if "daily" in self.reports:
+            self._refresh_days(changed.select("day"))
+        if "titles" in self.reports:
+            stories = self.stories.matching(changed.select("link_id").distinct())
+            self._refresh_titles(latest_versions(stories).select("title"))
+
+    def merge_stories(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the story crawls of a batch that are newer than the stored ones, and refresh what they touch."""
+        latest = latest_versions(batch.select(*STORY_CRAWLS.names))
+        newer, stored = self._newer(self.stories, latest, batch_id)
+        self.stories.write(newer, batch_id)
+        fresh = self.stories.rows(f"{BATCH} = {batch_id}")
+        if "daily" in self.reports:
+            arrived = fresh.join(stored, "id", "left_anti").select("id")
+            self._refresh_days(self.changes.matching(arrived).select("day"))
+        if "titles" in self.reports:
+            self._refresh_titles(fresh.select("title").union(stored.select("title")))
+
+    def _refresh_days(self, days: DataFrame) -> None:
+        """Report the given days anew, from the sums of the stories that have arrived."""
+        sums = self.changes.rows().join(days.distinct(), "day", "left_semi").groupBy("link_id", "day").agg(
+            *(F.sum(c).alias(c) for c in SUMS))
+        known = self.stories.rows().select(F.col("id").alias("link_id")).distinct()
+        totals = sums.join(known, "link_id").groupBy("day").agg(*(F.sum(c).alias(c) for c in SUMS))
+        write_daily_report(_with_shares(totals), self.daily_path)
+
+    def _refresh_titles(self, titles: DataFrame) -> None:
+        """Report all titles anew that share a bucket with one of the given titles.
+
+        A title that no story has any more stays with ``n = 0``, which readers leave out.
+        """
+        touched = titles.distinct().checkpoint()
+        buckets = [r[0] for r in touched.select(bucket_of("title")).distinct().collect()]
+        stories = self.stories.latest().filter(bucket_of("title").isin(buckets)).select(F.col("id").alias("link_id"), "title")
+        sums = self.changes.rows().groupBy("link_id").agg(*(F.sum(c).alias(c) for c in SUMS))
+        none = touched.select("title", *(F.lit(0).cast("bigint").alias(c) for c in SUMS))
+        totals = stories.join(sums, "link_id").select("title", *SUMS).union(none).groupBy("title").agg(
+            *(F.sum(c).alias(c) for c in SUMS))
+        (_with_shares(totals).withColumn(BUCKET, bucket_of("title")).repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.titles_path))
 
     def scored_table(self) -> DataFrame:
         return scored_view(self.crawls.latest())
 
     def daily_report(self) -> DataFrame:
-        return read_daily_report(self.spark, self.report_path)
+        return read_daily_report(self.spark, self.daily_path)
+
+    def title_report(self) -> DataFrame:
+        """The stored title report: one row per title whose stories have comments."""
+        schema = "title STRING, n BIGINT, pos_percentage DOUBLE, neg_percentage DOUBLE"
+        return self.spark.read.schema(schema).parquet(self.titles_path).filter("n > 0").select(
+            "title", "pos_percentage", "neg_percentage")
+
+
+def _with_shares(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({
+        "pos_percentage": F.try_divide("sum_pos", "n"), "neg_percentage": F.try_divide("sum_neg", "n")})
 
 
 DAILY_SCHEMA = T.StructType([
@@ -146,15 +225,20 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
+def story_sums(scored: DataFrame) -> DataFrame:
+    """Count and sums of the scored comments of each story and UTC day."""
+    return (scored.select("link_id", keys.utc_day("created_utc").alias("day"), "pos", "neg")
+            .groupBy("link_id", "day")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("pos").cast("long").alias("sum_pos"),
+                 F.sum("neg").cast("long").alias("sum_neg")))
+
+
 def daily_sums(scored: DataFrame, stories: DataFrame) -> DataFrame:
     """Per UTC day of joined comments: count, sums and shares.
 
     Comments are pre-aggregated by (story, day) before meeting the stories.
     """
-    partial = (scored.select("link_id", keys.utc_day("created_utc").alias("day"), "pos", "neg")
-               .groupBy("link_id", "day")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("pos").cast("long").alias("sum_pos"),
-                    F.sum("neg").cast("long").alias("sum_neg")))
+    partial = story_sums(scored)
     # Inner join on the unique story id: the same rows as a semi-join, but the
     # optimizer keeps it above the pre-aggregation, so a hot story is one row
     # per day when it meets the stories.

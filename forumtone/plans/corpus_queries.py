@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumtone.config import STATE_NAMES
-from forumtone.operators import corpus, profiling, sketches, validation
+from forumtone.operators import corpus, profiling, frequent, validation
 from forumtone.operators.versions import latest_versions
 from forumtone.plans.text_queries import terms_cte
 from forumtone.session import fresh_work_folder
@@ -173,7 +173,6 @@ def validate_comment_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_term_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Frequent terms of the scoring set by count-min sketch, in bounded memory."""
+    """Terms in a thousandth of the scoring set or more, without counting all others."""
     terms = corpus.scoring_terms(read_table(spark, base_dir, "forum_comments")).select("terms")
-    return sketches.frequent_terms(terms, support=0.001, error=0.0005,
-                                   confidence=0.99)
+    return frequent.frequent_terms(terms, support=0.001, confidence=0.99)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.config import SECOND_BATCH_START
-from forumtone.operators import merge, reports
+from forumtone.operators import merge
 from forumtone.operators.versions import latest_versions
 from forumtone.plans import jobs
 from forumtone.session import fresh_work_folder
@@ -36,9 +36,8 @@ def merge_comment_recrawls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _merged_scores(spark: SparkSession, base_dir: str) -> merge.ScoredComments:
     """Scores and daily report of batch 1, with batch 2 merged twice."""
-    stories = reports.latest_stories(read_table(spark, base_dir, "forum_submissions"))
-    table = merge.ScoredComments(spark, jobs.trained_model(spark, base_dir), stories,
-                                 fresh_work_folder(spark, "scored"))
+    table = merge.ScoredComments(spark, jobs.trained_model(spark, base_dir), fresh_work_folder(spark, "scored"))
+    table.merge_stories(read_table(spark, base_dir, "forum_submissions"), 0)
     first, second = crawl_batches(spark, base_dir)
     for batch_id, crawls in ((0, first), (1, second), (2, second)):
         table.merge(crawls, batch_id)

@@ -137,7 +137,7 @@ def trend_from_csv(spark: SparkSession, path: str, excluded_days=()) -> DataFram
     typed = raw.select(keys.report_day("day").alias("day"), "pos_percentage", "neg_percentage")
     if excluded_days:
         days = [F.to_date(F.lit(str(d))) for d in excluded_days]
-        typed = typed.filter(~F.col("day").isin(*days))
+        typed = typed.filter(F.col("day").isNull() | ~F.col("day").isin(*days))
     return typed.orderBy("day")
 
 

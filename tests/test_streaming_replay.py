@@ -14,7 +14,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import spark_rows, table_dir
-from forumtone.operators import merge, reports
+from forumtone.operators import merge
 from forumtone.plans import jobs, report_queries
 from forumtone.sources.tables import read_table
 from forumtone.streaming.comments import start_watermarked_daily
@@ -28,9 +28,9 @@ def test_replayed_batches_give_batch_results(spark, data_root):
                comments.filter((F.col("retrieved_on") > cuts[0]) & (F.col("retrieved_on") <= cuts[1])),
                comments.filter(F.col("retrieved_on") > cuts[1])]
     model = jobs.trained_model(spark, folder)
-    stories = reports.latest_stories(read_table(spark, folder, "forum_submissions"))
     root = tempfile.mkdtemp(prefix="forumtone-replay-")
-    job = merge.ScoredComments(spark, model, stories, root)
+    job = merge.ScoredComments(spark, model, root)
+    job.merge_stories(read_table(spark, folder, "forum_submissions"), 0)
     for batch_id, batch in enumerate(batches):
         job.merge(batch, batch_id)
         job.merge(batch, batch_id)

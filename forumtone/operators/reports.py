@@ -34,6 +34,9 @@ REPORT_KEYS = {
 }
 REPORT_ORDER = tuple(REPORT_KEYS)
 
+# Standard deviations on either side of the mean that hold 95% of a normal distribution.
+Z_95 = 1.959964
+
 
 def latest_stories(submissions: DataFrame) -> DataFrame:
     """Latest crawl of each story: id, title and story score."""
@@ -102,41 +105,71 @@ def share_report(scored: DataFrame, stories: DataFrame, report: str) -> DataFram
     return shares(joined, key_name)
 
 
-def report_suite(scored: DataFrame, stories: DataFrame) -> DataFrame:
-    """All six reports as one long table: report, key_value (text), shares.
+def suite_sums(scored: DataFrame, stories: DataFrame, *also: str) -> DataFrame:
+    """Sums of all six reports as one long table: report, key_value (text), sum_pos, sum_neg, n.
 
     One pre-aggregation at the grain of every comment-side key, one join with
     the stories, then grouping sets compute the six roll-ups in one pass.
+    Further columns named in ``also`` split the rows of every report.
     """
     state = comment_key("state")
     partial = sums(
         scored.select("link_id", keys.utc_day("created_utc").alias("day"), state.alias("state"),
-                      F.col("c_score").alias("comment_score"), "gilded", "pos", "neg"),
-        ["link_id", "day", "state", "comment_score", "gilded"])
+                      F.col("c_score").alias("comment_score"), "gilded", "pos", "neg", *also),
+        ["link_id", "day", "state", "comment_score", "gilded", *also])
     joined = partial.join(stories, partial.link_id == stories.story_id, "inner").select(
         "title", "day", "state", "comment_score", F.col("s_score").alias("submission_score"),
-        "gilded", "sum_pos", "sum_neg", "n")
+        "gilded", "sum_pos", "sum_neg", "n", *also)
     names = ["title", "day", "state", "comment_score", "submission_score", "gilded"]
-    rolled = joined.groupingSets([[n] for n in names], *names).agg(
-        F.grouping_id(*names).alias("gid"),
-        (F.sum("sum_pos") / F.sum("n")).alias("pos_percentage"),
-        (F.sum("sum_neg") / F.sum("n")).alias("neg_percentage"),
-    )
+    rolled = joined.groupingSets([[n, *also] for n in names], *names, *also).agg(
+        F.grouping_id(*names, *also).alias("gid"), *(F.sum(c).alias(c) for c in ("sum_pos", "sum_neg", "n")))
     # grouping_id sets a bit (most significant first) for each column NOT in the set.
     report_name = None
     key_value = None
     for i, name in enumerate(names):
-        gid = (1 << len(names)) - 1 - (1 << (len(names) - 1 - i))
+        gid = ((1 << len(names)) - 1 - (1 << (len(names) - 1 - i))) << len(also)
         key_text = F.date_format("day", "yyyy-MM-dd") if name == "day" else F.col(name).cast("string")
         cond = F.col("gid") == gid
         report_name = (F.when(cond, F.lit(name)) if report_name is None
                        else report_name.when(cond, F.lit(name)))
         key_value = F.when(cond, key_text) if key_value is None else key_value.when(cond, key_text)
-    out = rolled.select(report_name.alias("report"), key_value.alias("key_value"),
-                        "pos_percentage", "neg_percentage")
+    out = rolled.select(report_name.alias("report"), key_value.alias("key_value"), "sum_pos", "sum_neg", "n", *also)
     return out.filter(~((F.col("report") == "state") & F.col("key_value").isNull()))
 
 
+def report_suite(scored: DataFrame, stories: DataFrame) -> DataFrame:
+    """All six reports as one long table: report, key_value (text), shares."""
+    return suite_sums(scored, stories).select(
+        "report", "key_value", (F.col("sum_pos") / F.col("n")).alias("pos_percentage"),
+        (F.col("sum_neg") / F.col("n")).alias("neg_percentage"))
+
+
+def share_error_bounds(scored: DataFrame, stories: DataFrame) -> DataFrame:
+    """The six reports with 95% bounds of each share, should its authors be drawn anew.
+
+    ``scored`` also has ``author``. Comments of one author are no independent
+    votes, so whole authors vary: one with m comments, k of them flagged, adds
+    (k - share * m)^2 to the variance of the flagged sum. Each author of a
+    group is summed first, so neither a large group nor a busy author meets
+    one task. Bounds are cut to 0 and 1.
+    """
+    authors = suite_sums(scored, stories, "author").groupBy("report", "key_value").agg(
+        F.sum("n").alias("comments"), F.sum(F.col("n") * F.col("n")).alias("nn"),
+        *(F.sum(c).alias(c) for c in ("sum_pos", "sum_neg")),
+        *(F.sum(F.col(c) * F.col(c)).alias(f"{c}_squared") for c in ("sum_pos", "sum_neg")),
+        *(F.sum(F.col(c) * F.col("n")).alias(f"{c}_n") for c in ("sum_pos", "sum_neg")))
+
+    def bounds(name: str) -> list[Column]:
+        total, n = F.col(f"sum_{name}"), F.col("comments")
+        share = total / n
+        variance = F.col(f"sum_{name}_squared") - 2 * share * F.col(f"sum_{name}_n") + share * share * F.col("nn")
+        reach = Z_95 * F.sqrt(F.greatest(variance, F.lit(0.0))) / n
+        return [share.alias(f"{name}_percentage"), F.greatest(share - reach, F.lit(0.0)).alias(f"{name}_low"),
+                F.least(share + reach, F.lit(1.0)).alias(f"{name}_high")]
+
+    return authors.select("report", "key_value", "comments", *bounds("pos"), *bounds("neg"))
+
+
 def suite_part(suite: DataFrame, report: str) -> DataFrame:
     """One report of the long table, with its typed key column."""
     key_name, _ = REPORT_KEYS[report]

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumtone.operators import reports
+from forumtone.functions import keys
+from forumtone.operators import reports, threads
 from forumtone.operators.versions import latest_versions
 from forumtone.plans import jobs
 from forumtone.plans.report_queries import written
@@ -73,3 +74,49 @@ def reply_stance_by_parent(spark: SparkSession, base_dir: str) -> DataFrame:
     return sums.join(parents, "parent", "left").groupBy("parent_pos", "parent_neg").agg(
         F.sum("n").alias("replies"), (F.sum("sum_pos") / F.sum("n")).alias("pos_percentage"),
         (F.sum("sum_neg") / F.sum("n")).alias("neg_percentage"))
+
+
+def share_error_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of the six share reports with bounds that tell real differences from chance."""
+    scored = _with_latest(jobs.stored_scores(spark, base_dir), read_table(spark, base_dir, "forum_comments"), "author")
+    # Nobody knows who wrote deleted comments: each counts as an author of its own.
+    author = F.when(F.col("author") == threads.DELETED_AUTHOR, F.concat(F.lit(f"{threads.DELETED_AUTHOR} "), "id")).otherwise(F.col("author"))
+    return reports.share_error_bounds(scored.withColumn("author", author),
+                                      reports.latest_stories(read_table(spark, base_dir, "forum_submissions")))
+
+
+def stance_along_reply_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares by depth in the discussion, and how many replies decide like the comment that opened it."""
+    comments = latest_versions(read_table(spark, base_dir, "forum_comments").select("id", "retrieved_on", "parent_id"))
+    return threads.stance_by_depth(jobs.stored_scores(spark, base_dir).select("id", "pos", "neg"), threads.reply_chains(comments))
+
+
+def author_bursts(spark: SparkSession, base_dir: str, gap: int = 1800) -> DataFrame:
+    """Bursts of comments by one author, and the stance they post."""
+    return threads.author_bursts(
+        _with_latest(jobs.stored_scores(spark, base_dir), read_table(spark, base_dir, "forum_comments"), "author"), gap)
+
+
+STORY_SCORE_AT_CRAWL_SQL = """
+WITH current AS (
+  SELECT id, max(retrieved_on) AS retrieved_on, arg_max(link_id, retrieved_on) AS link_id
+  FROM forum_comments c
+  WHERE NOT EXISTS (SELECT 1 FROM forum_comments l WHERE l.id = c.id AND l.retrieved_on > c.retrieved_on)
+    AND body IS NOT NULL AND NOT starts_with(body, '&gt') AND NOT contains(body, '/s')
+  GROUP BY id),
+crawls AS (SELECT DISTINCT id, retrieved_on, score FROM forum_submissions)
+SELECT c.id, substr(link_id, 4) AS story_id, c.retrieved_on,
+       (SELECT arg_max(s.score, s.retrieved_on) FROM crawls s
+        WHERE s.id = substr(c.link_id, 4) AND s.retrieved_on <= c.retrieved_on) AS story_score,
+       (SELECT max(s.retrieved_on) FROM crawls s
+        WHERE s.id = substr(c.link_id, 4) AND s.retrieved_on <= c.retrieved_on) AS story_retrieved_on,
+       (SELECT arg_max(s.score, s.retrieved_on) FROM crawls s WHERE s.id = substr(c.link_id, 4)) AS final_score
+FROM current c
+"""
+
+
+def story_score_at_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each comment to score with its story's score as known when the comment was crawled."""
+    rows = read_table(spark, base_dir, "forum_comments").select(
+        "id", "retrieved_on", keys.story_key("link_id").alias("story_id"), keys.is_scorable("body").alias("scorable"))
+    return threads.story_score_at_crawl(latest_versions(rows).filter("scorable"), read_table(spark, base_dir, "forum_submissions"))

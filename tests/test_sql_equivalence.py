@@ -10,6 +10,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_rows, duck_views, spark_rows, table_dir
 from forumtone.plans import corpus_queries as cq
+from forumtone.plans import discussion_queries as dq
 from forumtone.plans import label_queries as lq
 from forumtone.plans import merge_queries as mq
 from forumtone.plans import report_queries as rq
@@ -42,6 +43,7 @@ CASES = {
     "report_csv_round_trip": (rq.report_csv_round_trip, rq.REPORT_CSV_ROUND_TRIP_SQL),
     "scoring_exclusion_counts": (cq.scoring_exclusion_counts, cq.SCORING_EXCLUSION_COUNTS_SQL),
     "label_agreement_by_column": (lq.label_agreement_by_column, lq.LABEL_AGREEMENT_BY_COLUMN_SQL),
+    "story_score_at_crawl": (dq.story_score_at_crawl, dq.STORY_SCORE_AT_CRAWL_SQL),
     # The merged table equals the latest crawl of every comment.
     "merge_comment_recrawls": (mq.merge_comment_recrawls, cq.LATEST_COMMENT_VERSIONS_SQL),
 }

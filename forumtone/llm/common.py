@@ -81,8 +81,20 @@ def whole_vectors(table: DataFrame, vector: str, scale: int) -> DataFrame:
     return table.where(F.size(vector) > 0).where(usable).withColumn(vector, scaled)
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df`` as a Parquet table in the shared working folder: smaller than a checkpoint."""
-    path = fresh_work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """The rows of ``df`` as a Parquet table in the shared working folder: smaller than a checkpoint.
+
+    The shuffle files behind the table are deleted once it is written, rather
+    than when the JVM next collects garbage.
+    """
+    spark, path = df.sparkSession, fresh_work_folder(df.sparkSession, name)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+    return spark.read.parquet(path)

@@ -23,7 +23,7 @@ from forumtone.llm.common import lookup, saved
 GRAM = 12
 
 # Words of a reference shard, of one stretch of a text in it, and of the texts that one task reads against it.
-SHARD, STRETCH, READ = 100_000, 20_000, 1_000_000
+SHARD, STRETCH, READ = 50_000, 20_000, 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -62,17 +62,20 @@ class SuffixAutomaton:
 
     def matches(self, words: list, least: int) -> Iterator[tuple[int, int, int]]:
         """Maximal matches of ``least`` words or more: where they start, where in the automaton's text, and their length."""
-        state = length = 0
+        following, link, state, length = self.next, self.link, 0, 0
         for i, word in enumerate(words):
-            if word not in self.next[state]:
+            to = following[state].get(word)
+            if to is None:
                 if length >= least:
                     yield i - length, self.end[state] + 1 - length, length
-                while state and word not in self.next[state]:
-                    state = self.link[state]
-                    length = self.length[state]
-            if word in self.next[state]:
-                state = self.next[state][word]
-                length += 1
+                while to is None and state:
+                    state = link[state]
+                    to = following[state].get(word)
+                length = self.length[state]
+                if to is None:
+                    continue
+            state = to
+            length += 1
         if length >= least:
             yield len(words) - length, self.end[state] + 1 - length, length
 
@@ -166,8 +169,9 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
             for row in batch.to_pylist():
                 words, out = _words(row["text"]), []
                 for to_read in row["read"]:
-                    start = max(to_read["first"] - window + GRAM, 0)
-                    out.append((to_read["shard"], to_read["task"], False, start, words[start:to_read["last"] + window]))
+                    # The windows around a mark reach from the one that ends with it to the one that starts with it.
+                    around = [(max(at - window + GRAM, 0), at + window) for at in to_read["places"]]
+                    out += [(to_read["shard"], to_read["task"], False, start, words[start:end]) for start, end in joined(around)]
                 for given in row["given"] or []:
                     starts = np.unique(given["starts"])
                     for run_ in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
@@ -269,15 +273,22 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         F.count("*").alias("places"), F.min("mark").alias("mark"), F.min("doc").alias("doc"),
         F.min_by("start", "doc").alias("start")).where("places > 1").drop("hash", "places"), "windows")
     shards = repeated.count() // SHARD + 1
-    placed = repeated.withColumn("shard", F.pmod(F.xxhash64("doc", F.floor(F.col("start") / STRETCH)), F.lit(shards)))
+    # All windows around one mark share a shard, so a text reads one shard for each mark. Only those of a mark with
+    # more windows than a shard holds are spread, by the text they come from.
+    homes = repeated.groupBy("mark").agg(F.min("doc").alias("home"), F.min_by("start", "doc").alias("home_start"),
+                                         F.ceil(F.count("*") / SHARD).alias("parts"))
+    placed = lookup(repeated, homes, "mark").withColumn("shard", F.pmod(F.xxhash64(
+        "home", F.floor(F.col("home_start") / STRETCH), F.pmod(F.xxhash64("doc"), F.col("parts"))), F.lit(shards))).select(
+        "mark", "doc", "start", "shard")
 
     # A text reads the shards that hold a window around one of its marks.
     hits = candidates.select("doc", F.inline("marks"))
     reads = lookup(hits, placed.select("mark", "shard").distinct(), "mark").groupBy("doc", "shard").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"))
-    tasks = reads.groupBy("shard").agg(F.ceil(F.sum(F.col("last") - F.col("first") + 2 * window) / READ).alias("tasks"))
+        F.collect_list("at").alias("places"))
+    # Marks lie about half a window's grams apart.
+    tasks = reads.groupBy("shard").agg(F.ceil(F.sum(F.size("places")) * (window - GRAM + 2) / 2 / READ).alias("tasks"))
     read = lookup(reads, tasks, "shard").select("doc", F.struct(
-        "shard", F.pmod(F.xxhash64("doc"), F.col("tasks")).alias("task"), "first", "last").alias("read")).groupBy("doc").agg(
+        "shard", F.pmod(F.xxhash64("doc"), F.col("tasks")).alias("task"), "places").alias("read")).groupBy("doc").agg(
         F.collect_list("read").alias("read"))
     given = lookup(placed.groupBy("doc", "shard").agg(F.collect_list("start").alias("starts")), tasks, "shard").groupBy("doc").agg(
         F.collect_list(F.struct("shard", "tasks", "starts")).alias("given"))

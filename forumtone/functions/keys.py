@@ -32,16 +32,6 @@ def utc_day(epoch_seconds: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def is_quote_or_sarcasm(body: Column | str) -> Column:
-    """True when the raw body starts with '&gt' (a quote) or holds '/s' anywhere.
-
-    Case-sensitive and on the raw text, so '/S' and a literal '>' pass while
-    'and/so' is caught. NULL body gives NULL.
-    """
-    b = _col(body)
-    return b.startswith("&gt") | b.contains("/s")
-
-
 def is_scorable(body: Column | str) -> Column:
     """Body present and neither a quote nor sarcasm: the scoring filter."""
     b = _col(body)

@@ -121,15 +121,6 @@ def mark_free_words(token_array: Column | str) -> Column:
     return _words(_col(token_array))
 
 
-def term_bag(token_array: Column | str, keep_empty: bool = False) -> Column:
-    """Bag of unigrams, bigrams and trigrams of a token array.
-
-    Prefer ``with_terms`` on a DataFrame: it materializes the intermediate
-    arrays so each is computed once per row.
-    """
-    return term_bag_from_words(mark_free_words(token_array), keep_empty)
-
-
 def with_tokens(df, text_col: str = "body", out: str = "tokens"):
     """Add the token array of ``text_col`` as column ``out``."""
     return df.withColumn(out, tokens(text_col))

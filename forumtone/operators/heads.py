@@ -102,21 +102,6 @@ def fold_class_counts(train: DataFrame, target: str, fold_col: str = "fold") ->
     return {int(r[fold_col]): (int(r["n"]), int(r["p"] or 0)) for r in rows}
 
 
-def cross_validate(train: DataFrame, target: str, head: str, reg_params=(REG_PARAM,),
-                   num_folds: int = NUM_FOLDS, fold_col: str = "fold",
-                   max_iter: int = MAX_ITER, tol: float = TOLERANCE,
-                   parallelism: int | None = None) -> list[FoldResult]:
-    """K-fold cross-validation over a grid of L2 penalties on fixed folds.
-
-    For each penalty and fold, fit on the other folds and measure AUC of the
-    class-1 probability on the held fold. The same folds serve every penalty.
-    The fits are independent Spark jobs and run concurrently from a thread
-    pool, as MLlib's CrossValidator does with ``parallelism``.
-    """
-    return cross_validate_many([(head, target)], train, reg_params, num_folds, fold_col,
-                               max_iter, tol, parallelism)
-
-
 def cross_validate_many(head_targets, train: DataFrame, reg_params=(REG_PARAM,),
                         num_folds: int = NUM_FOLDS, fold_col: str = "fold",
                         max_iter: int = MAX_ITER, tol: float = TOLERANCE,

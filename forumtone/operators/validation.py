@@ -14,12 +14,6 @@ def comment_reason(body: str = "body", link_id: str = "link_id") -> Column:
             .when(~link.startswith("t3_"), F.lit("bad_link")))
 
 
-def comment_quarantine(comments: DataFrame) -> DataFrame:
-    """Failing comment rows: id, retrieved_on and reason; repeats stay."""
-    return (comments.select("id", "retrieved_on", comment_reason().alias("reason"))
-            .filter(F.col("reason").isNotNull()))
-
-
 def split_comment_records(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows unchanged, failing rows with id, retrieved_on and reason)."""
     flagged = comments.withColumn("__reason", comment_reason())

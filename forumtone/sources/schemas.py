@@ -53,17 +53,6 @@ MAP_SHAPES = T.StructType([
     T.StructField("vertex_count", T.IntegerType()),
 ])
 
-SCORED = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("link_id", T.StringType()),
-    T.StructField("created_utc", T.LongType()),
-    T.StructField("author_flair_text", T.StringType()),
-    T.StructField("c_score", T.LongType()),
-    T.StructField("gilded", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("neg", T.IntegerType()),
-])
-
 SCHEMAS = {
     "forum_comments": COMMENTS,
     "forum_submissions": SUBMISSIONS,
@@ -72,12 +61,3 @@ SCHEMAS = {
     "stance_labels": LABELS,
     "map_shapes": MAP_SHAPES,
 }
-
-
-def share_report(key_name: str, key_type: T.DataType) -> T.StructType:
-    """Schema of a share report keyed by one column."""
-    return T.StructType([
-        T.StructField(key_name, key_type),
-        T.StructField("pos_percentage", T.DoubleType()),
-        T.StructField("neg_percentage", T.DoubleType()),
-    ])

@@ -32,6 +32,9 @@ STANCE_CODES = ("1", "0", "-1", "-99")
 TARGET_LABEL_COLUMN = "label_leader"
 LABEL_COLUMNS = ("label_party_a", "label_party_b", "label_leader")
 
+# What the site shows in place of the text of a deleted comment.
+DELETED_BODIES = ("[deleted]", "[removed]")
+
 # The 50 US state names and the District of Columbia, exactly as the state
 # report accepts them in an author flair (case and spaces counting).
 STATE_NAMES = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forumtone.config import (
+    DELETED_BODIES,
     NEGATIVE_THRESHOLD,
     POSITIVE_THRESHOLD,
     STATE_NAMES,
@@ -48,6 +49,11 @@ def exclusion_reason(body: Column | str) -> Column:
     )
 
 
+def is_deleted(body: Column | str) -> Column:
+    """Whether the site shows a mark in place of the comment's text, as it does once it is deleted."""
+    return F.coalesce(_col(body).isin(*DELETED_BODIES), F.lit(False))
+
+
 def is_state(flair: Column | str, names=STATE_NAMES) -> Column:
     """Exact, case-sensitive match with a state name; NULL flair gives false."""
     return F.coalesce(_col(flair).isin(*names), F.lit(False))

@@ -60,6 +60,23 @@ class BatchLog:
         """The latest crawl of each id."""
         return latest_versions(self.rows(condition))
 
+    def erase(self, keys: DataFrame) -> None:
+        """Remove all rows of the keys in the one column of ``keys``, whatever batch brought them.
+
+        Only folders that hold such rows are rewritten. Each is replaced when
+        its new rows are complete, so an erasure that failed can be run again.
+        """
+        part, keys = [BATCH, BUCKET], keys.toDF(self.key)
+        checkpoint_root(self.spark)
+        touched = self._read("true").join(keys, self.key, "left_semi").select(*part).distinct().checkpoint()
+        kept = self._read("true").join(F.broadcast(touched), part, "left_semi").join(keys, self.key, "left_anti").checkpoint()
+        (kept.repartition(*part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*part).parquet(self.root))
+        # Folders without any row left are not among those just written.
+        nothing = self.spark.createDataFrame([], self.schema)
+        for batch, bucket in touched.join(kept.select(*part).distinct(), part, "left_anti").collect():
+            nothing.write.mode("overwrite").parquet(os.path.join(self.root, f"{BATCH}={batch}", f"{BUCKET}={bucket}"))
+
     def compact(self, target: str, before: int) -> "BatchLog":
         """Copy the log to a new folder, the batches below ``before`` reduced to their latest crawls.
 
@@ -174,6 +191,23 @@ class ScoredComments:
         if "titles" in self.reports:
             self._refresh_titles(fresh.select("title").union(stored.select("title")))
 
+    def erase(self, ids: DataFrame, batch_id: int) -> None:
+        """Remove comments from the scored table and from the reports; the heads stay as trained.
+
+        Erasing them again, with the same or a new ``batch_id``, changes nothing.
+        """
+        ids = ids.toDF("id")
+        gone = story_sums(scored_view(latest_versions(self.crawls.matching(ids))))
+        taken = gone.select("link_id", "day", *((-F.col(c)).alias(c) for c in SUMS)).checkpoint()
+        if not taken.isEmpty():
+            self.changes.write(taken, batch_id)
+        self.crawls.erase(ids)
+        changed = self.changes.rows(f"{BATCH} = {batch_id}")
+        if "daily" in self.reports:
+            self._refresh_days(changed.select("day"))
+        if "titles" in self.reports:
+            self._refresh_titles(latest_versions(self.stories.matching(changed.select("link_id").distinct())).select("title"))
+
     def _refresh_days(self, days: DataFrame) -> None:
         """Report the given days anew, from the sums of the stories that have arrived."""
         sums = self.changes.rows().join(days.distinct(), "day", "left_semi").groupBy("link_id", "day").agg(
@@ -203,6 +237,11 @@ class ScoredComments:
     def daily_report(self) -> DataFrame:
         return read_daily_report(self.spark, self.daily_path)
 
+    def daily_counts(self) -> DataFrame:
+        """The stored days with their number of comments, 0 for days that lost all."""
+        return self.spark.read.schema(DAILY_SCHEMA).parquet(self.daily_path).select(
+            "day", F.col("n").alias("comments"), "pos_percentage", "neg_percentage")
+
     def title_report(self) -> DataFrame:
         """The stored title report: one row per title whose stories have comments."""
         schema = "title STRING, n BIGINT, pos_percentage DOUBLE, neg_percentage DOUBLE"

@@ -44,3 +44,12 @@ def term_presence(docs: DataFrame, vocabulary: DataFrame, key: str,
     exploded = docs.select(key, F.explode(F.array_distinct(terms_col)).alias("term"))
     vocab = F.broadcast(vocabulary.select("term"))
     return exploded.join(vocab, "term", "left_semi").select(key, "term")
+
+
+def present_terms(docs: DataFrame, vectorizer: CountVectorizerModel, output_col: str = "present") -> DataFrame:
+    """Add the ascending numbers of the vocabulary terms that each row's ``terms`` hold; none for NULL."""
+    vec = vectorizer.copy()
+    vec.setInputCol("__terms").setOutputCol("__features")
+    terms = F.coalesce("terms", F.array().cast("array<string>"))
+    return (vec.transform(docs.withColumn("__terms", terms))
+            .withColumn(output_col, F.unwrap_udt("__features")["indices"]).drop("__terms", "__features"))

@@ -1,4 +1,4 @@
-"""Incremental maintenance: upserting later crawls and refreshing the daily report.
+"""Incremental maintenance: upserting later crawls, erasing comments and refreshing the daily report.
 
 The two crawl batches are the comment rows retrieved before and from a
 cut-over time; both come straight from the comment table.
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.config import SECOND_BATCH_START
+from forumtone.functions import keys
 from forumtone.operators import merge
 from forumtone.operators.versions import latest_versions
 from forumtone.plans import jobs
-from forumtone.session import fresh_work_folder
+from forumtone.session import checkpoint_root, fresh_work_folder
 from forumtone.sources import schemas
 from forumtone.sources.tables import read_table
 
@@ -52,3 +53,32 @@ def upsert_scored_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily report after a later crawl was merged and only the days it touches were rewritten."""
     return _merged_scores(spark, base_dir).daily_report()
+
+
+def erase_deleted(comments: merge.BatchLog, scored: merge.ScoredComments, batch_id: int) -> DataFrame:
+    """Erase comments that were deleted on the site from the stored comments, scores and reports.
+
+    A comment is deleted if its latest crawl says so; its earlier crawls, which
+    still hold the text, go too. Returns for each reported day how many
+    comments it lost and what is left.
+    """
+    checkpoint_root(comments.spark)
+    before = scored.daily_counts().filter("comments > 0").select("day", F.col("comments").alias("had")).checkpoint()
+    crawls = comments.rows().select("id", "retrieved_on", keys.is_deleted("body").alias("deleted"))
+    ids = latest_versions(crawls).filter("deleted").select("id").checkpoint()
+    # The stored comments tell which ids to erase, so they come last: a run that failed finds them again.
+    scored.erase(ids, batch_id)
+    comments.erase(ids)
+    return before.join(scored.daily_counts(), "day").select(
+        "day", (F.col("had") - F.col("comments")).alias("erased_comments"), "comments", "pos_percentage", "neg_percentage")
+
+
+def erase_deleted_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store comments, scores and the daily report, then erase what was deleted on the site."""
+    crawls = read_table(spark, base_dir, "forum_comments")
+    comments = merge.BatchLog(spark, fresh_work_folder(spark, "comments"), schemas.COMMENTS)
+    comments.write(crawls, 0)
+    scored = merge.ScoredComments(spark, jobs.trained_model(spark, base_dir), fresh_work_folder(spark, "scored"))
+    scored.merge_stories(read_table(spark, base_dir, "forum_submissions"), 0)
+    scored.merge(crawls, 0)
+    return erase_deleted(comments, scored, 1)

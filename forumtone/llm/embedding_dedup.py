@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,19 +136,30 @@ def _refine(lists: DataFrame, vectors: DataFrame, threshold: float, floor: float
     return stored(found.withColumn("joined", F.col("cosine") >= threshold))
 
 
+def _block_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """Every two blocks of the rows of one ``key``, each with itself too, dealt evenly to tasks.
+
+    The blocks of a large key form a grid of up to 16 x 16 pairs a cell, and
+    each cell is joined on its own.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = stored(lookup(rows, sizes, key).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).groupBy(
+        key, "block", "blocks").agg(F.collect_list(F.struct("id", "copies", "vector")).alias("rows")))
+    side = F.ceil(F.col("blocks") / 16)
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), side - 1))
+    left = blocks.select(key, F.pmod("block", side).alias("row"), every.alias("column"), F.col("rows").alias("a"))
+    right = blocks.select(key, every.alias("row"), F.pmod("block", side).alias("column"), F.col("rows").alias("b"))
+    return left.join(right, [key, "row", "column"])
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each vector of a group, the rows it is linked to, itself included.
 
     Lists hold only some of the links. So groups are compared whole, block by
     block; only the counts leave a task.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = stored(lookup(members, sizes, "component").withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.col("blocks"))).groupBy("component", "block").agg(
-        F.collect_list(F.struct("id", "copies", "vector")).alias("rows")))
-    pairs = blocks.selectExpr("component", "rows AS a").join(blocks.selectExpr(
-        "component", "rows.vector AS vectors", "rows.copies AS copies"), "component").selectExpr(
-        "a.id AS ids", "a.vector AS own", "vectors", "copies")
+    pairs = _block_pairs(members, "component").selectExpr(
+        "a.id AS ids", "a.vector AS own", "b.vector AS vectors", "b.copies AS copies")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -160,6 +170,22 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     return pairs.mapInPandas(run, "id bigint, rows bigint").groupBy("id").agg(F.sum("rows").alias("rows"))
 
 
+def _exact_groups(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The groups (node, component) from comparing all vectors of a label with each other, block by block."""
+    pairs = _block_pairs(vectors.withColumn("of", F.struct("label", "size")), "of").selectExpr(
+        "a.id AS a", "a.vector AS va", "b.id AS b", "b.vector AS vb")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for a, va, b, vb in batch.itertuples(index=False):
+                x, ids = _matrix([*va, *vb]), np.concatenate([a, b])
+                first = _block_groups(x @ x.T >= threshold)
+                joins = first < np.arange(len(ids))
+                yield pd.DataFrame({"a": ids[joins], "b": ids[first[joins]]})
+
+    return components(pairs.mapInPandas(run, "a bigint, b bigint"))
+
+
 def audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
     """Mean share of its true links that a vector has in ``links`` (id, rows), in the size class where it is least.
 
@@ -198,6 +224,12 @@ def audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
     return float((sums["found"] / sums["all"]).min()) if len(sums) else 1.0
 
 
+def _links_within(groups: DataFrame, vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """All vectors of the groups with their component, and the number of rows each is linked to."""
+    whole = stored(groups.union(groups.select("component", "component").distinct()))
+    return whole, stored(_count_links(vectors.join(whole.withColumnRenamed("node", "id"), "id"), threshold))
+
+
 def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, rounds: int = 2,
                  recall: float = 0.95, most_passes: int = 5) -> DataFrame:
     """Link vectors of one label whose cosine is ``threshold`` or more.
@@ -207,8 +239,10 @@ def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, roun
     component. Lists start with close vectors of random splits and improve
     through neighbours of neighbours, until no link is found that joins two
     groups. If a link joins two vectors to a third, these are within twice the
-    link's angle, so lists hold nothing further away. An audit against exact search adds passes with new splits until small
-    and large groups meet ``recall``; a warning tells if they never do.
+    link's angle, so lists hold nothing further away. An audit
+    against exact search adds passes with new splits until small and large
+    groups meet ``recall``. If ``most_passes`` don't get there, each label's
+    vectors are all compared with each other.
     ``trees`` is the least number of splits of a pass; large labels get more.
 
     Returns a row per input row: vec_id, n_links (other rows linked directly),
@@ -236,14 +270,11 @@ def near_vectors(table: DataFrame, threshold: float = 0.93, trees: int = 8, roun
                 groups = _join_groups(groups, found)
             lists = _lists(lists.select("a", "b", "cosine").union(found.drop("joined")), groups)
             done += 1
-        whole = stored(groups.union(groups.select("component", "component").distinct()))
-        members = vectors.join(whole.withColumnRenamed("node", "id"), "id")
-        links = stored(_count_links(members, threshold))
-        reached = audit(vectors, links, threshold)
-        if reached >= recall:
+        whole, links = _links_within(groups, vectors, threshold)
+        if audit(vectors, links, threshold) >= recall:
             break
     else:
-        warnings.warn(f"Only {reached:.3f} of the links were found after {most_passes} passes; {recall} were asked for.")
+        whole, links = _links_within(_exact_groups(vectors, threshold), vectors, threshold)
 
     known = vectors.join(links, "id", "left").join(whole.withColumnRenamed("node", "id"), "id", "left").select(
         "label", "vector", (F.coalesce("rows", "copies") - 1).alias("n_links"),

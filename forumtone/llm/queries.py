@@ -65,10 +65,30 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
              "net/es/": "block", "net/fr/": "block"}
 
 
+# URLs labelled by hand, by the usual subjects of block lists: gambling, medicines, adult content,
+# advertising and tracking, loans, counterfeits. All are made up.
+BLOCKED_URLS = (
+    "royal-casino.com/slots/", "casino-nights.net/bonus/", "poker-jackpot.org/join/", "bets-today.com/odds/",
+    "sports-bets.org/live/", "lucky-win.net/slots/", "pills-online.net/order/", "cheap-meds.org/order/",
+    "discount-pills.com/shop/", "adult-videos.com/watch/", "adult-chat.net/live/", "xxx-cams.org/live/",
+    "ads-server.net/click/", "popup-ads.com/banner/", "click-track.org/pixel/", "tracker-ads.net/pixel/",
+    "fast-loans.com/apply/", "payday-loans.org/apply/", "replica-watches.net/shop/", "fake-bags.com/shop/",
+    "spam-mailer.org/lists/", "link-farm.net/links/", "free-followers.com/buy/", "free-prizes.net/win/")
+ALLOWED_URLS = (
+    "city-library.org/books/", "www.garden-club.org/roses/", "blog.oldtown.net/history/", "m.dailypost.com/news/",
+    "www.university.org/courses/", "recipes.kitchen.net/soup/", "museum.org/visit/", "weather-station.net/today/",
+    "www.bookshop.com/shop/", "blog.mountains.org/hiking/", "school.net/lessons/", "www.hospital.org/contact/",
+    "m.railways.com/times/", "farmers-market.com/order/", "science.org/journal/", "www.theatre.net/live/",
+    "news.harbour.com/en/", "www.parliament.org/fr/", "blog.painter.net/de/", "orchestra.com/es/",
+    "www.carpenter.com/tools/", "birds.org/watch/", "chess-club.net/join/", "open-source.org/links/")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL."""
+    """Allow or block every page by its URL: by a rule, else by likeness to URLs labelled by hand."""
     pages = read(spark, folder, "pages").select("page_id", "url")
-    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "allow_score")
+    urls = [(*url.split("/", 1), verdict) for verdict, urls in (("block", BLOCKED_URLS), ("allow", ALLOWED_URLS)) for url in urls]
+    labelled = spark.createDataFrame([(host, f"/{path}", verdict) for host, path, verdict in urls], "host string, path string, verdict string")
+    return url_filter.judge(pages, URL_RULES, labelled).select("page_id", "host", "path", "rule", "verdict", "allow_score")
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,19 +44,22 @@ def _grams(df: DataFrame) -> DataFrame:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> PipelineModel | None:
     """Learn from labelled URLs: host, path and verdict (allow or block).
 
-    Uses at most ``sample`` of them, drawn by a digest. Returns None unless
-    both verdicts occur.
+    Uses at most ``sample`` of them, drawn by a digest. Both verdicts weigh the
+    same, however many rows each has; repeated rows count each time. Returns
+    None unless both verdicts occur.
     """
     drawn = _grams(labelled.orderBy(F.xxhash64("host", "path"), "host", "path", "verdict").limit(sample).select(
-        "host", "path", (F.col("verdict") == "allow").cast("double").alias("label"))).cache()
+        "host", "path", (F.col("verdict") == "allow").cast("double").alias("label")).where("label IS NOT NULL")).cache()
     try:
-        if drawn.select("label").distinct().count() < 2:
+        counts = {r["label"]: r["count"] for r in drawn.groupBy("label").count().collect()}
+        if len(counts) < 2:
             return None
+        weight = F.when(F.col("label") == 1, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0]) * sum(counts.values())
         return Pipeline(stages=[
             HashingTF(inputCol="_grams", outputCol="_features", numFeatures=BUCKETS, binary=True),
-            LogisticRegression(featuresCol="_features", regParam=0.01, maxIter=30,
+            LogisticRegression(featuresCol="_features", weightCol="_weight", regParam=0.01, maxIter=30,
                                rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction"),
-        ]).fit(drawn)
+        ]).fit(drawn.withColumn("_weight", weight))
     finally:
         drawn.unpersist()
 

@@ -50,6 +50,33 @@ def test_url_verdicts(spark):
     assert [r.verdict for r in url_filter.judge(new, rules, labelled).orderBy("page_id").collect()] == ["block", "allow"]
 
 
+def test_few_labels_of_one_verdict_are_not_outvoted(spark):
+    # Hosts made up for the test.
+    seen = [(f"garden{i}.org", "/", "allow") for i in range(200)] + [(f"casino{i}.org", "/", "block") for i in range(4)]
+    seen += [(None, None, None), ("x.org", "/", None)]
+    labelled = spark.createDataFrame(seen, "host string, path string, verdict string")
+    pages = spark.createDataFrame([(f"http://{w}{i}.org/",) for w in ("casino", "garden") for i in range(900, 920)], "url string")
+    found = url_filter.judge(pages, {"com/": "allow"}, labelled).collect()
+    assert all((r.verdict == "block") == ("casino" in r.url) for r in found)
+
+
+def test_vectors_are_compared_whole_if_lists_miss_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 16)  # enough blocks for several cells
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(60, 12))
+    x = base[rng.integers(0, 60, 900)] + rng.normal(size=(900, 12)) * 0.2
+    labels = rng.integers(0, 2, 900)
+    table = spark.createDataFrame([(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(x, labels))],
+                                  "vec_id bigint, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.93) & (labels[:, None] == labels)
+    first = embedding_dedup._block_groups(links)
+    # No recall is enough, so the lists never are.
+    found = {r.vec_id: r for r in embedding_dedup.near_vectors(table, recall=1.1, most_passes=1).collect()}
+    assert [found[i].n_links for i in range(900)] == (links.sum(axis=1) - 1).tolist()
+    assert [found[i].component_id for i in range(900)] == first.tolist()
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(30, 16))

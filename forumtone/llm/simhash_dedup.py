@@ -8,7 +8,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from forumtone.llm.common import components, lookup, stored
 
@@ -52,37 +52,64 @@ def _mask(bits) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
+def _segments(max_bits: int) -> list[range]:
+    cuts = [round(i * 64 / (max_bits + 1)) for i in range(max_bits + 2)]
+    return [range(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def _buckets(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every row once for each ``meet``, a set of bit places, with its ``bits`` there.
+
+    A set is the segment that a chain of segments begins at, ``start``, and one half of the next.
+    """
+    segments, meets = _segments(max_bits), []
+    for start, first in enumerate(segments):
+        second = segments[(start + 1) % len(segments)] if max_bits else []
+        for half in ([second[:len(second) // 2], second[len(second) // 2:]] if second else [[]]):
+            meets.append(F.struct(F.lit(start).alias("start"), F.lit(len(meets)).alias("meet"),
+                                  F.col("fp").bitwiseAND(F.lit(_mask([*first, *half]))).alias("bits")))
+    return prints.select("*", F.explode(F.array(*meets)).alias("k")).select(*prints.columns, "k.*")
+
+
+def _close(a: str, b: str, max_bits: int) -> Column:
+    """Whether two fingerprints of a bucket keep every prefix of its chain within its share of ``max_bits``."""
+    segments, differs, close = _segments(max_bits), F.col(a).bitwiseXOR(F.col(b)), F.lit(True)
+    for length in range(2, len(segments) + 1):
+        chains = [(segments[i:] + segments[:i])[:length] for i in range(len(segments))]
+        masks = F.array(*(F.lit(_mask([b for s in chain for b in s])) for chain in chains))
+        close &= F.bit_count(differs.bitwiseAND(F.get(masks, F.col("start")))) <= length * max_bits // len(segments)
+    return close
+
+
+def first_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) between fingerprints and the smallest ``id`` of each bucket they are in, where close."""
+    buckets = _buckets(prints.select("id", "fp"), max_bits)
+    firsts = buckets.groupBy("meet", "bits").agg(F.min("id").alias("b"), F.min_by("fp", "id").alias("fb"))
+    return lookup(buckets, firsts, "meet", "bits").where(_close("fp", "fb", max_bits)).select(F.col("id").alias("a"), "b")
+
+
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (a, b) of ids whose fingerprints differ in 1 to ``max_bits`` bits.
+    """Pairs (a, b), a < b, of groups with fingerprints that differ in ``max_bits`` bits or fewer.
 
-    ``prints`` holds each fingerprint ``fp`` once, with an ``id``. The 64 bits
-    form a ring of ``max_bits + 1`` segments. If two fingerprints differ in no
+    ``prints`` holds each fingerprint ``fp`` once, with its ``group``. The 64
+    bits form a ring of ``max_bits + 1`` segments. If two fingerprints differ in no
     more than ``max_bits`` bits, some chain of consecutive segments keeps every
     prefix within its proportional share of that budget: no difference in the
     first segment, one at most in the first two, and so on. So the first
     segment and one half of the second are equal, which is what pairs meet on;
     the longer prefixes then rule pairs out before the full distance does.
+
+    Members of a bucket's largest group are compared with those of its other
+    groups only, so the work on one large group grows with its size, not the square.
     """
-    n = max_bits + 1
-    cuts = [round(i * 64 / n) for i in range(n + 1)]
-    segments = [range(a, b) for a, b in zip(cuts, cuts[1:])]
-    ring = [segments[i:] + segments[:i] for i in range(n)]
-    meets = []
-    for start, chain in enumerate(ring):
-        second = chain[1] if n > 1 else []
-        for half in ([second[:len(second) // 2], second[len(second) // 2:]] if second else [[]]):
-            meets.append(F.struct(F.lit(start).alias("start"), F.lit(len(meets)).alias("meet"),
-                                  F.col("fp").bitwiseAND(F.lit(_mask([*chain[0], *half]))).alias("bits")))
-    keyed = prints.select("id", "fp", F.explode(F.array(*meets)).alias("k")).select(
-        "id", "fp", "k.start", "k.meet", "k.bits")
-    left = keyed.select("start", "meet", "bits", F.col("id").alias("a"), F.col("fp").alias("fa"))
-    right = keyed.select("meet", "bits", F.col("id").alias("b"), F.col("fp").alias("fb"))
-    differs = F.col("fa").bitwiseXOR(F.col("fb"))
-    within = F.col("fa") < F.col("fb")
-    for length in range(2, n + 1):
-        masks = F.array(*(F.lit(_mask([b for s in chain[:length] for b in s])) for chain in ring))
-        within &= F.bit_count(differs.bitwiseAND(F.get(masks, F.col("start")))) <= length * max_bits // n
-    return left.join(right, ["meet", "bits"]).where(within).select("a", "b").distinct()
+    buckets = _buckets(prints.select("group", "fp"), max_bits)
+    largest = buckets.groupBy("meet", "bits", "group").agg(F.count("*").alias("n")).groupBy("meet", "bits").agg(
+        F.max_by("group", "n").alias("largest"))
+    left = lookup(buckets, largest, "meet", "bits").where("group <> largest").select(
+        "start", "meet", "bits", F.col("group").alias("a"), F.col("fp").alias("fa"))
+    right = buckets.select("meet", "bits", F.col("group").alias("b"), F.col("fp").alias("fb"))
+    return left.join(right, ["meet", "bits"]).where("a <> b").where(_close("fa", "fb", max_bits)).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -95,9 +122,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
     """
     prints = stored(fingerprints(docs, shingle_words))
     classes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("id")))
-    groups = components(close_pairs(classes, max_bits)).withColumnRenamed("node", "id")
-    classes = classes.join(groups, "id", "left").select(
-        "fp", F.coalesce("component", "id").alias("component_id"))
+    # Most members of a dense group are close to a few of them; other pairs only matter between the groups so found.
+    for own, links in (("id", first_links), ("group", close_pairs)):
+        found = components(links(classes, max_bits)).withColumnRenamed("node", own)
+        classes = stored(classes.join(found, own, "left").select("id", "fp", F.coalesce("component", own).alias("group")))
+    classes = classes.select("fp", F.col("group").alias("component_id"))
     return lookup(prints, classes, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 

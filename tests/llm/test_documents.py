@@ -77,11 +77,30 @@ def test_close_pairs_miss_none(spark):
     flips = [sum(1 << int(b) for b in rng.choice(62, rng.integers(0, 7), replace=False)) for _ in range(600)]
     prints = sorted({int(rng.choice(base)) ^ f for f in flips})
     for most in (1, 4):
-        found = simhash_dedup.close_pairs(spark.createDataFrame(list(enumerate(prints)), "id bigint, fp bigint"), most)
+        found = simhash_dedup.close_pairs(spark.createDataFrame(list(enumerate(prints)), "group bigint, fp bigint"), most)
         want = {(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints) if a < b and (a ^ b).bit_count() <= most}
         assert {(r.a, r.b) for r in found.collect()} == want
 
 
+def test_dense_groups_of_near_copies(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    flip = lambda fp, n: fp ^ sum(1 << int(b) for b in rng.choice(62, n, replace=False))
+    # A dense group, chains that lead away from it, and strangers.
+    prints = [flip(1 << 61, rng.integers(0, 4)) for _ in range(300)]
+    for _ in range(100):
+        prints.append(flip(prints[-1] if rng.random() < 0.7 else int(rng.choice(prints)), 4))
+    prints = [int(fp) for fp in rng.permutation(prints + rng.integers(0, 2**62, 50).tolist())]
+    table = spark.createDataFrame(list(enumerate(prints)), "doc_id bigint, fp bigint")
+    monkeypatch.setattr(simhash_dedup, "fingerprints", lambda docs, shingle_words: docs)
+    group, before = list(range(len(prints))), None
+    while group != before:
+        before, group = group, [min(g for g, b in zip(group, prints) if (a ^ b).bit_count() <= 4) for a in prints]
+    rows = simhash_dedup.near_copies(table).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group)) and 50 < len(set(group)) < 200
+    links = simhash_dedup.first_links(table.withColumnRenamed("doc_id", "id"), 4)
+    assert links.count() <= 10 * len(prints)
+
+
 def test_tokens_round_trip(odd, empty):
     ranks = byte_bpe.read_ranks()
     whole = byte_bpe.encoding(ranks)

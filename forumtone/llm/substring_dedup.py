@@ -8,6 +8,7 @@ long a match ends at each word.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -205,6 +206,7 @@ def _read(pieces: DataFrame, window: int) -> DataFrame:
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         given, found = rows[rows["given"]], {}
+        docs, starts = given["doc"].tolist(), given["start"].tolist()
         words, begins = [], []
         for text in given["text"]:
             begins.append(len(words))
@@ -212,8 +214,8 @@ def _read(pieces: DataFrame, window: int) -> DataFrame:
         automaton = SuffixAutomaton(words)
         for doc, start, text in rows.loc[~rows["given"], ["doc", "start", "text"]].itertuples(index=False):
             for here, there, length in automaton.matches(text.split(), window):
-                k = np.searchsorted(begins, there, "right") - 1
-                other, at = given["doc"].iat[k], given["start"].iat[k] + there - begins[k]
+                k = bisect_right(begins, there) - 1
+                other, at = docs[k], starts[k] + there - begins[k]
                 if (other, at) != (doc, start + here):
                     found.setdefault(doc, set()).add((start + here, start + here + length))
                     found.setdefault(other, set()).add((at, at + length))

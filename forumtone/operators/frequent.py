@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumtone.operators.splits import id_sample
+
 # Part of the support that a term needs in the sample.
 LOWERED = 0.5
 
@@ -20,7 +22,8 @@ def sample_size(support: float, confidence: float, lowered: float = LOWERED) ->
 
 
 def frequent_terms(docs: DataFrame, terms_col: str = "terms", support: float = 0.001,
-                   confidence: float = 0.99, seed: int = 42) -> DataFrame:
+                   confidence: float = 0.99, seed: int = 42, key: str | None = None,
+                   total: int | None = None) -> DataFrame:
     """Terms held by at least ``support`` of all documents: term and doc_freq, which is exact.
 
     ``docs`` holds one row per document with an array of terms; a document
@@ -29,15 +32,19 @@ def frequent_terms(docs: DataFrame, terms_col: str = "terms", support: float = 0
     groups than there are terms per document over half the support, however
     many terms the corpus has. A term is missed with a chance of at most
     ``1 - confidence``. A corpus no larger than the sample is counted whole.
+
+    Where terms are costly to make, name the unique ``key`` of a document and
+    the ``total`` of documents. The sample is then drawn by key, before any
+    terms are made, so all but the sample is tokenized once.
     """
-    known = docs.filter(F.col(terms_col).isNotNull())
-    total = known.count()
+    # Not a filter: the optimizer would copy the making of the terms into it, once for each use of the tokens.
+    total = docs.agg(F.count(terms_col)).first()[0] if total is None else total
     wanted = sample_size(support, confidence)
     terms = lambda rows: rows.select(F.explode(F.array_distinct(terms_col)).alias("term"))
-    rows = terms(known)
+    rows = terms(docs)
     if total > wanted:
         share = min(1.0, 1.1 * wanted / total)
-        drawn = known.sample(share, seed)
+        drawn = docs.sample(share, seed) if key is None else docs.filter(id_sample(key, seed, share))
         # The sample's own size varies a little; the tenth drawn beyond need makes up for that.
         candidates = terms(drawn).groupBy("term").count().filter(
             F.col("count") >= LOWERED * support * share * total).select("term")

@@ -174,5 +174,5 @@ def validate_comment_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_term_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Terms in a thousandth of the scoring set or more, without counting all others."""
-    terms = corpus.scoring_terms(read_table(spark, base_dir, "forum_comments")).select("terms")
-    return frequent.frequent_terms(terms, support=0.001, confidence=0.99)
+    docs = corpus.scoring_terms(read_table(spark, base_dir, "forum_comments"))
+    return frequent.frequent_terms(docs, support=0.001, confidence=0.99, key="id", total=docs.select("id").count())

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import spark_rows, table_dir
+from forumtone.functions import text
 from forumtone.operators import corpus, frequent
 from forumtone.operators.versions import latest_derived, latest_versions
 from forumtone.sources.tables import read_table
@@ -30,9 +31,19 @@ def test_frequent_terms_are_exact(spark, support):
     assert (frequent.sample_size(support, 0.99) < 2000) == (support == 0.15)
     got = {r.term: r.doc_freq for r in frequent.frequent_terms(df, support=support).collect()}
     assert got == {term: n for term, n in truth.items() if n >= support * 2000}
+    by_key = frequent.frequent_terms(df, support=support, key="id", total=2000)
+    assert {r.term: r.doc_freq for r in by_key.collect()} == got
     assert frequent.frequent_terms(df.limit(0)).count() == 0
 
 
+def test_texts_are_tokenized_once_when_counting(spark):
+    df = spark.createDataFrame([(i, f"a{i % 3} b, c") for i in range(9)], "id int, body string")
+    counted = frequent.frequent_terms(text.with_terms(df), support=0.5, key="id", total=9)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    assert {r.term: r.doc_freq for r in counted.collect()} == {"b": 9, "c": 9}
+
+
 def test_texts_are_not_shuffled(spark, data_root):
     comments = read_table(spark, table_dir(data_root, "odd"), "forum_comments")
     plan = corpus.corpus_term_document_frequency(comments)._jdf.queryExecution().optimizedPlan().toString()

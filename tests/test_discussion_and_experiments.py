@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import table_dir
+from conftest import spark_rows, table_dir
 from forumtone.operators import heads
 from forumtone.plans import discussion_queries, experiment_queries, jobs, model_queries, report_queries
 from forumtone.sources.tables import read_table
@@ -74,6 +74,16 @@ def test_subjects_share_days(spark, folder):
     assert own == {tuple(r) for r in report_queries.shares_by_day(spark, folder).collect()}
 
 
+def test_subjects_are_scored_in_one_pass(spark, folder):
+    comments = read_table(spark, folder, "forum_comments")
+    models = {c: jobs.trained_model(spark, folder, label_col=c) for c in ("label_party_a", "label_leader")}
+    together = jobs.scored_by_all(comments, models)
+    assert together._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    for name, model in models.items():
+        got = together.select(*jobs.SCORED_KEYS, f"{name}.*")
+        assert spark_rows(got) == spark_rows(jobs.scored_comments(comments, model))
+
+
 def test_threshold_curve_with_ties(spark):
     # Made-up probabilities: ties between classes, and a head without positives.
     rows = [(0.9, 0.1, 1, 0), (0.7, 0.1, 1, 0), (0.7, 0.2, 0, 0), (0.4, 0.3, 1, 0), (0.2, 0.3, 0, 0)]

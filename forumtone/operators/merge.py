@@ -165,8 +165,11 @@ class ScoredComments:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Score the crawls of a batch that are newer than the stored ones, and refresh what they touch."""
-        newer, stored = self._newer(self.crawls, corpus.latest_comments(batch), batch_id)
+        # Used three times below: an arriving file is parsed and reduced to its latest crawls once.
+        latest = heads.persist(corpus.latest_comments(batch))
+        newer, stored = self._newer(self.crawls, latest, batch_id)
         self.crawls.write(score_crawls(newer, self.model), batch_id)
+        latest.unpersist()
 
         fresh = self.crawls.rows(f"{BATCH} = {batch_id}")
         replaced = stored.join(fresh.select("id"), "id", "left_semi")

@@ -7,10 +7,14 @@ unpenalised. numpy solves it by Newton's method to machine precision.
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
 from conftest import table_dir
+from forumtone import config
+from forumtone.operators import vocabulary
 from forumtone.plans import label_queries as lq
 from forumtone.plans import model_queries as mdl
 
@@ -66,3 +70,15 @@ def test_head_is_near_exact_minimiser(spark, data_root, head, target, fit):
     assert close(got[None], b), (got[None], b)
     bad = [(t, got[t], w[index[t]]) for t in vocab if not close(got[t], w[index[t]])]
     assert not bad, bad[:5]
+
+
+def test_full_vocabulary_is_handed_over_at_once(spark):
+    terms = spark.range(config.MAX_VOCABULARY).selectExpr("format_string('t%06d', id) AS term").persist()
+    terms.count()
+    started = time.monotonic()
+    model = vocabulary.vectorizer(terms)
+    assert time.monotonic() - started < 10
+    assert len(model.vocabulary) == config.MAX_VOCABULARY and model.vocabulary[7] == "t000007"
+    row = model.transform(spark.createDataFrame([(["t000007", "t000007", "other"],)], "terms array<string>")).first()
+    assert row.features.indices.tolist() == [7] and row.features.values.tolist() == [1.0]
+    terms.unpersist()

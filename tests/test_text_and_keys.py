@@ -142,3 +142,9 @@ def test_empty_term_groups_can_stay(spark):
     texts = ["", "one", "one two", None]
     rows = text.with_terms(spark.createDataFrame([(t,) for t in texts], "body string"), keep_empty=True).collect()
     assert [r.terms for r in rows] == [["", "", ""], ["one", "", ""], ["one", "two", "one_two", ""], None]
+
+
+def test_trigrams_are_built_from_the_bigrams(spark):
+    df = spark.createDataFrame([("a", "x y z")], "id string, body string")
+    plan = text.with_terms(df).select("terms")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("zip_with(") == 2

@@ -231,3 +231,11 @@ def test_rare_words_are_classed_by_their_neighbours(documents, monkeypatch):
     rare = class_language_model.place_rare(docs, words, *class_language_model.cluster(near, len(words.listed), 7), 7).collect()
     kinds = {(bytes(r.word[:1]), r["class"]) for r in rare}
     assert len(rare) == 600 and len(kinds) == len({c for _, c in kinds}) == 2
+
+
+def test_one_count_finds_the_neighbours_of_all_words(documents):
+    docs = documents([(0, "a b c"), (1, "a B")])
+    words = class_language_model.Vocabulary(7, 4, 2, {b"a": 0}, np.array([2]))
+    found = {(r.word, r.spelled and bytes(r.spelled)): int((np.frombuffer(r.near, np.int64) % (1 << 40)).sum())
+             for r in class_language_model.count_neighbours(docs, words).collect()}
+    assert found == {(0, None): 4, (1, None): 6, (2, None): 4, (None, b"b"): 4, (None, b"c"): 2}
